@@ -41,18 +41,14 @@ def max_id(df: DataFrame, col: str = "id") -> int:
     return int(v) if v is not None else 0
 
 
-def with_new_ids(rows: DataFrame, start_after: int, order: list[str], col: str = "id") -> DataFrame:
-    """Give rows new ids, unique and increasing in ``order``, all greater than ``start_after``.
+def with_new_ids(rows: DataFrame, start_after: int, col: str = "id") -> DataFrame:
+    """Give rows new ids, unique, greater than ``start_after`` and increasing in the order the rows
+    are written (partition by partition): ``monotonically_increasing_id`` needs no sort and no
+    extra pass over the input, at the price of gaps between partitions."""
+    return rows.select((F.lit(start_after + 1) + F.monotonically_increasing_id()).alias(col), *rows.columns)
 
-    The sort is a range-partitioned global sort (sampled bounds, no single task), and
-    ``monotonically_increasing_id`` numbers it: increasing across partitions and within them, but
-    with gaps between partitions.
-    """
-    ordered = rows.orderBy(*order)
-    return ordered.select((F.lit(start_after + 1) + F.monotonically_increasing_id()).alias(col), *rows.columns)
 
-
-def append_with_ids(spark: SparkSession, rows: DataFrame, table_path: str, order: list[str],
+def append_with_ids(spark: SparkSession, rows: DataFrame, table_path: str, order: list[str] | None = None,
                     existing: DataFrame | None = None, col: str = "id") -> DataFrame:
     """Append ``rows`` to the Parquet table at ``table_path`` with new increasing ids after the
     largest id of the table (or of ``existing`` when the table does not exist yet).  Returns the
@@ -62,7 +58,9 @@ def append_with_ids(spark: SparkSession, rows: DataFrame, table_path: str, order
         base = max_id(current, col)
     else:
         base = max_id(existing, col) if existing is not None else 0
-    staged = with_new_ids(rows, base, order, col)
+    if order:
+        rows = rows.sortWithinPartitions(*order)
+    staged = with_new_ids(rows, base, col)
     staged.write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path).filter(F.col(col) > base)
 
