@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stormgauge import schemas
 from stormgauge.operators import ingest
 from stormgauge.sources import sinks
+from stormgauge.sources.tables import spread
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
 def ingest_batch(spark: SparkSession, batch: DataFrame, forecasts: DataFrame, base_obs: DataFrame,
                  target_path: str, quarantine_path: str, epoch_id: int) -> None:
     """One micro-batch: quarantine its rejects, insert its new station-hours."""
-    batch = batch.persist()
+    batch = spread(batch).persist()
     rejects = ingest.rejected_readings(batch, forecasts).withColumn("epoch", F.lit(epoch_id))
     rejects.write.mode("append").parquet(quarantine_path)
     keys = base_obs.select("station_id", "observed_at")
