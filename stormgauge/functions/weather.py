@@ -40,6 +40,14 @@ def weather_condition(precip: Column, temp: Column) -> Column:
             .otherwise("Tempo agradável"))
 
 
+def weather_icon(precip: Column, temp: Column) -> Column:
+    """The coarser icon class: the first four condition rules, else a fair-weather icon."""
+    rain = F.coalesce(precip, F.lit(0))
+    t = F.coalesce(temp, F.lit(0))
+    return (F.when(rain > 10, "heavy-rain").when(rain > 2, "rain").when(t > 30, "hot")
+            .when(t < 15, "cold").otherwise("fair"))
+
+
 def finite_or_zero(c: Column) -> Column:
     """Double value with NULL, NaN and infinities replaced by 0."""
     d = c.cast("double")

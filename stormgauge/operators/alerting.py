@@ -39,23 +39,45 @@ def window_decisions(obs: DataFrame, as_of, hours: int = 24,
     win = series.lookback(obs, as_of, hours=hours)
     k = max(horizons)
     newest = Window.partitionBy(STATION).orderBy(F.col("captured_at").desc(), F.col("id").desc())
-    top = (win.select(STATION, "captured_at", "id", "precip", "humidity", "temp", "observed_at")
+    top = (win.select(STATION, "captured_at", "id", "precip", "humidity", "temp", "feels_like", "wind_max",
+                      "observed_at")
            .withColumn("_rn", F.row_number().over(newest))
            .filter(F.col("_rn") <= k))
     r = rain0()
+    last = ("humidity", "temp", "observed_at", "feels_like", "wind_max")
     return top.groupBy(STATION).agg(
         *[F.sum(F.when(F.col("_rn") <= n, r)).cast(SUM_TYPE).alias(f"precip_{n}h") for n in horizons],
-        *[F.max(F.when(F.col("_rn") == 1, F.col(c))).alias(c) for c in ("humidity", "temp", "observed_at")],
-    )
-
-
-def current_alert(stations: DataFrame, obs: DataFrame, as_of) -> DataFrame:
+        *[F.max(F.when(F.col("_rn") == 1, F.col(c))).alias(c) for c in last],
+        *[F.max(F.when(F.col("_rn") == 2, F.col(c))).alias(f"_prev_{c}") for c in ("humidity", "temp")],
+    ).select(STATION, *[f"precip_{n}h" for n in horizons], "humidity", "temp", "observed_at", "feels_like",
+             "wind_max", "_prev_humidity", "_prev_temp")
+
+
+def window_features(decided: DataFrame) -> DataFrame:
+    """The ten model features of each station's current decision, from the window's last two rows:
+    the window totals, the last row's measures and discomfort, and its change from the row before.
+    NULL, NaN and infinities become 0, as in training."""
+    from stormgauge.functions import weather
+    from stormgauge.operators.features import FEATURES
+    d = decided.select(
+        STATION, "precip_1h", "precip_4h", "precip_24h", "humidity", "temp", "feels_like", "wind_max",
+        weather.discomfort(F.col("temp"), F.col("humidity")).alias("discomfort"),
+        (F.col("temp") - F.col("_prev_temp")).alias("temp_trend"),
+        (F.col("humidity") - F.col("_prev_humidity")).alias("humidity_trend"))
+    return d.select(STATION, *[weather.finite_or_zero(F.col(c)).alias(c) for c in FEATURES])
+
+
+def current_alert(stations: DataFrame, obs: DataFrame, as_of, model=None, policy: str = "ml_first") -> DataFrame:
     """Each station's flood-risk level at ``as_of`` from the rain of its last 24 hours.
 
     A station without readings in the window gets the lowest level, zero totals, humidity 70,
-    temperature 23, no reading time and ``no_data`` true.
+    temperature 23, no reading time and ``no_data`` true.  With a fitted risk ``model`` the level is
+    resolved from the model's prediction and the threshold level (see :func:`resolve_level`), and
+    ``threshold_level``, ``model_level``, ``confidence`` and ``diverges`` are added.
     """
     decided = window_decisions(obs, as_of)
+    if model is not None:
+        return _with_model(current_alert(stations, obs, as_of), decided, model, policy)
     ids = stations.select(STATION).distinct()
     j = ids.join(decided, STATION, "left")
     zero = F.lit(0).cast(SUM_TYPE)
@@ -74,6 +96,15 @@ def current_alert(stations: DataFrame, obs: DataFrame, as_of) -> DataFrame:
                       "no_data")
 
 
+def _with_model(current: DataFrame, decided: DataFrame, model, policy: str) -> DataFrame:
+    from stormgauge.operators import ml
+    scored = ml.score(model, window_features(decided)).select(
+        STATION, F.col("predicted_level").alias("model_level"), "confidence")
+    j = current.withColumnRenamed("level", "threshold_level").join(scored, STATION, "left")
+    resolved = resolve_level(j, policy)
+    return resolved.withColumn("rank", rank_of_level(F.col("level")))
+
+
 def latest_alert(alerts: DataFrame) -> DataFrame:
     """Per station, the latest alert with a time (ties: highest id): its level and time.
     A partial aggregate of ``max(struct)``, so duplicates collapse before the shuffle."""

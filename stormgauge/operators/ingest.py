@@ -117,14 +117,15 @@ def _all_parsed(vals: dict[str, Column]) -> Column:
     return ok
 
 
-def coerce_measures(joined: DataFrame, texts: list[str] | None = None) -> DataFrame:
-    """Parse the nine measure texts; a row with any unparsable or overflowing value is dropped.
-    ``texts`` names the columns holding the folded reading cells 1-4 (default: from ``cells``)."""
+def coerce_measures(joined: DataFrame, texts: list[str] | None = None, lenient: bool = False) -> DataFrame:
+    """Parse the nine measure texts; a row with any unparsable or overflowing value is dropped, or
+    with ``lenient`` kept with NULL for that value.  ``texts`` names the columns holding the folded
+    reading cells 1-4 (default: from ``cells``)."""
     reading = [F.col(t) for t in texts] if texts else [F.get(F.col("cells"), i) for i in range(1, 5)]
     vals = measure_values(reading)
     parsed = joined.select("run_id", "row_no", "station_id", "captured_at", "observed_at",
                            *[vals[m].alias(m) for m in MEASURES])
-    return parsed.filter(_all_parsed({m: F.col(m) for m in MEASURES}))
+    return parsed if lenient else parsed.filter(_all_parsed({m: F.col(m) for m in MEASURES}))
 
 
 def usable_rows(raw: DataFrame, forecasts: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:

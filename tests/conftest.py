@@ -5,11 +5,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from stormgauge.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from stormgauge.session import local_session
     return local_session(cores=8, shuffle_partitions=8)
 
 
