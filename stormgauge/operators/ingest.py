@@ -102,11 +102,24 @@ def attach_forecast(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     return readings.join(f, ["station_id", "run_id"], "inner")
 
 
-def measure_values(reading_texts: list[Column]) -> dict[str, Column]:
-    """The nine parsed measures: the four folded reading cells 1-4 and the five forecast texts."""
-    vals = {m: parse_measure(t) for m, t in zip(READING_MEASURES, reading_texts)}
+def parsed_forecasts(forecasts: DataFrame) -> DataFrame:
+    """One row per run with its five forecast values parsed (``_fc_<name>``) and ``_fc_ok``.  Parsed
+    once per run on the small forecast side, not once per reading row."""
+    f = distinct_forecasts(forecasts)
+    vals = {n: parse_measure(F.col(n)) for n in FORECAST_FIELDS}
+    ok = F.lit(True)
+    for v in vals.values():
+        ok = ok & v.isNotNull()
+    return f.select("station_id", "run_id", *FORECAST_FIELDS, *[v.alias(f"_fc_{n}") for n, v in vals.items()],
+                    ok.alias("_fc_ok"))
+
+
+def measure_values(reading_texts: list[Column], forecast_prefix: str = "_fc_") -> dict[str, Column]:
+    """The nine parsed measures: the four folded reading cells 1-4 (already trimmed) and the five
+    forecast values parsed by :func:`parsed_forecasts`."""
+    vals = {m: parse_measure(t, trimmed=True) for m, t in zip(READING_MEASURES, reading_texts)}
     for name in FORECAST_FIELDS:
-        vals[name] = parse_measure(F.col(name))
+        vals[name] = F.col(f"{forecast_prefix}{name}")
     return vals
 
 
@@ -122,6 +135,8 @@ def coerce_measures(joined: DataFrame, texts: list[str] | None = None, lenient:
     with ``lenient`` kept with NULL for that value.  ``texts`` names the columns holding the folded
     reading cells 1-4 (default: from ``cells``)."""
     reading = [F.col(t) for t in texts] if texts else [F.get(F.col("cells"), i) for i in range(1, 5)]
+    if "_fc_ok" not in joined.columns:
+        joined = joined.select("*", *[parse_measure(F.col(n)).alias(f"_fc_{n}") for n in FORECAST_FIELDS])
     vals = measure_values(reading)
     parsed = joined.select("run_id", "row_no", "station_id", "captured_at", "observed_at",
                            *[vals[m].alias(m) for m in MEASURES])
@@ -130,10 +145,13 @@ def coerce_measures(joined: DataFrame, texts: list[str] | None = None, lenient:
 
 def usable_rows(raw: DataFrame, forecasts: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
     """Raw rows that become observations: cleaned, dated, forecast attached and parsed.  Only the
-    five leading cells are folded here; the rest of the row plays no part."""
+    five leading cells are folded here; the rest of the row plays no part, and a run whose
+    forecast does not parse is dropped before the join."""
     shaped = with_lead_cells(raw).filter(_shape_ok())
     dated = resolve_observation_time(shaped, offset_hours, label="_c0")
-    return coerce_measures(attach_forecast(dated, forecasts), texts=[f"_c{i}" for i in range(1, 5)])
+    f = parsed_forecasts(forecasts).filter(F.col("_fc_ok"))
+    return coerce_measures(dated.join(f, ["station_id", "run_id"], "inner"),
+                           texts=[f"_c{i}" for i in range(1, 5)])
 
 
 def new_observations(usable: DataFrame, stored: DataFrame) -> DataFrame:
@@ -147,8 +165,7 @@ def new_observations(usable: DataFrame, stored: DataFrame) -> DataFrame:
 def rejected_readings(raw: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every raw row that cannot become an observation, with the first failing check:
     ``null_cells``, ``short_row``, ``empty_cell``, ``bad_hour``, ``no_forecast``, ``bad_number``."""
-    f = distinct_forecasts(forecasts).select("station_id", "run_id", *FORECAST_FIELDS,
-                                             F.lit(True).alias("_has_fc"))
+    f = parsed_forecasts(forecasts).withColumn("_has_fc", F.lit(True))
     return reject_reasons(raw.join(f, ["station_id", "run_id"], "left"))
 
 
@@ -197,4 +214,6 @@ def usable_page_rows(parsed_pages: DataFrame, offset_hours: int = UTC_OFFSET_HOU
 
 def rejected_page_rows(parsed_pages: DataFrame) -> DataFrame:
     """Reading rows of pages with a forecast that fail a check, with the first failing one."""
-    return reject_reasons(page_readings(parsed_pages).withColumn("_has_fc", F.lit(True)))
+    rows = page_readings(parsed_pages)
+    rows = rows.select("*", *[parse_measure(F.col(n)).alias(f"_fc_{n}") for n in FORECAST_FIELDS])
+    return reject_reasons(rows.withColumn("_has_fc", F.lit(True)))

@@ -34,7 +34,7 @@ from stormgauge.scale import LEVELS
 FEATURES = features.FEATURES
 MODEL_VERSION = "1.0"
 MIN_TRAINING_ROWS = 100
-SPLIT_BUCKETS = 1024
+SPLIT_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
