@@ -92,7 +92,10 @@ def suppress_repeats(decisions: DataFrame, gap_seconds: int = REPEAT_GAP_SECONDS
     (:mod:`series`), so only a segment, never a whole station, is gathered in one task.
     """
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    positioned = series.with_positions(decisions, order=(time_col, "id"))
+    # Decisions built by the series operators already carry their positions.
+    positioned = decisions if series.POS in decisions.columns else series.with_positions(
+        decisions, order=(time_col, "id"))
+    decisions = decisions.drop(series.POS)
     expanded, w = series.blocked(positioned, 1)
     prev_level = F.lag("level").over(w)
     prev_t = F.lag(time_col).over(w)

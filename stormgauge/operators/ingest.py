@@ -169,21 +169,37 @@ def rejected_readings(raw: DataFrame, forecasts: DataFrame) -> DataFrame:
     return reject_reasons(raw.join(f, ["station_id", "run_id"], "left"))
 
 
-def reject_reasons(rows: DataFrame) -> DataFrame:
-    """First failing check of rows carrying ``cells``, the five forecast texts and ``_has_fc``."""
-    lead = with_lead_cells(rows)
+def evaluate_rows(raw: DataFrame, forecasts: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
+    """Every raw row with its first failing check (``reason``, NULL when usable), its
+    ``observed_at`` and its nine parsed measures: the rejects and the usable rows of one batch come
+    from a single evaluation, so a job can persist it and split it without folding twice."""
+    f = parsed_forecasts(forecasts).withColumn("_has_fc", F.lit(True))
+    j = with_lead_cells(raw.join(f, ["station_id", "run_id"], "left"))
+    h = hour_label(F.col("_c0"))
     vals = measure_values([F.col(f"_c{i}") for i in range(1, 5)])
+    return j.select("run_id", "row_no", "station_id", "captured_at",
+                    F.when(h.isNotNull(), observation_time(F.col("captured_at"), h, offset_hours)).alias("observed_at"),
+                    *[vals[m].alias(m) for m in MEASURES], _reason(vals).alias("reason"))
+
+
+def _reason(vals: dict[str, Column]) -> Column:
     shape = F.col("cells").isNotNull() & (F.size("cells") >= 5)
     empty = F.lit(False)
     for i in range(5):
         empty = empty | (F.col(f"_c{i}") == F.lit(""))
-    reason = (F.when(F.col("cells").isNull(), "null_cells")
-              .when(~shape, "short_row")
-              .when(empty, "empty_cell")
-              .when(hour_label(F.col("_c0")).isNull(), "bad_hour")
-              .when(F.col("_has_fc").isNull(), "no_forecast")
-              .when(~_all_parsed(vals), "bad_number"))
-    return (lead.select("run_id", "row_no", "station_id", reason.alias("reason"))
+    return (F.when(F.col("cells").isNull(), "null_cells")
+            .when(~shape, "short_row")
+            .when(empty, "empty_cell")
+            .when(hour_label(F.col("_c0")).isNull(), "bad_hour")
+            .when(F.col("_has_fc").isNull(), "no_forecast")
+            .when(~_all_parsed(vals), "bad_number"))
+
+
+def reject_reasons(rows: DataFrame) -> DataFrame:
+    """First failing check of rows carrying ``cells``, the five forecast texts and ``_has_fc``."""
+    lead = with_lead_cells(rows)
+    vals = measure_values([F.col(f"_c{i}") for i in range(1, 5)])
+    return (lead.select("run_id", "row_no", "station_id", _reason(vals).alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 

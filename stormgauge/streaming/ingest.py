@@ -32,16 +32,17 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
 def ingest_batch(spark: SparkSession, batch: DataFrame, forecasts: DataFrame, base_obs: DataFrame,
                  target_path: str, quarantine_path: str, epoch_id: int) -> None:
     """One micro-batch: quarantine its rejects, insert its new station-hours."""
-    batch = spread(batch).persist()
-    rejects = ingest.rejected_readings(batch, forecasts).withColumn("epoch", F.lit(epoch_id))
+    evaluated = ingest.evaluate_rows(spread(batch), forecasts).persist()
+    rejects = evaluated.filter(F.col("reason").isNotNull()).select(
+        "run_id", "row_no", "station_id", "reason", F.lit(epoch_id).alias("epoch"))
     rejects.write.mode("append").parquet(quarantine_path)
     keys = base_obs.select("station_id", "observed_at")
     if sinks.table_exists(spark, target_path):
         keys = keys.unionByName(spark.read.parquet(target_path).select("station_id", "observed_at"))
-    new_rows = ingest.new_observations(ingest.usable_rows(batch, forecasts), keys)
+    new_rows = ingest.new_observations(evaluated.filter(F.col("reason").isNull()).drop("reason"), keys)
     sinks.append_with_ids(spark, new_rows, target_path, order=["run_id", "station_id", "observed_at"],
                           existing=base_obs)
-    batch.unpersist()
+    evaluated.unpersist()
 
 
 def start_ingest(spark: SparkSession, raw_path: str, forecasts: DataFrame, base_obs: DataFrame,
