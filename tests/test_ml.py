@@ -84,3 +84,19 @@ def test_classification_report_zero_ratios(spark):
     rep = {r["label"]: r for r in ml.classification_report(pairs).collect()}
     assert rep["ALTO"]["precision"] == 0.0 and rep["ALTO"]["f1"] == 0.0
     assert rep["BAIXO"]["precision"] == pytest.approx(0.5) and rep["accuracy"]["support"] == 3
+
+
+def test_current_alert_with_model(spark, base, trained):
+    from stormgauge.operators import alerting
+    from stormgauge.sources.tables import read_table
+    model = PipelineModel.load(trained["path"] + "/model")
+    stations = read_table(spark, base, "stations")
+    obs = read_table(spark, base, "observations")
+    plain = {r["station_id"]: r for r in alerting.current_alert(stations, obs, pm.DEFAULT_AS_OF).collect()}
+    rows = alerting.current_alert(stations, obs, pm.DEFAULT_AS_OF, model=model).collect()
+    assert {r["station_id"] for r in rows} == set(plain)
+    for r in rows:
+        assert r["threshold_level"] == plain[r["station_id"]]["level"]
+        assert r["level"] == (r["model_level"] or r["threshold_level"])
+        assert r["diverges"] == (r["model_level"] is not None and r["model_level"] != r["threshold_level"])
+        assert (r["model_level"] is None) == r["no_data"]
