@@ -97,3 +97,17 @@ def history_series(obs: DataFrame, as_of, period: str = "24h") -> DataFrame:
         F.transform("_p", lambda p: p["humidity"]).alias("humidity"),
         F.transform("_p", lambda p: p["precip"]).alias("precipitation"),
         F.size("_p").alias("points"))
+
+
+def regional_risk_summary(stations: DataFrame, current: DataFrame) -> DataFrame:
+    """Per region (NULL region as its own group): stations, stations without data, the count at
+    each level and the most severe current level, from per-station current decisions."""
+    from stormgauge.functions.levels import level_of_rank
+    from stormgauge.scale import LEVELS
+    j = stations.select(STATION, F.trim("region").alias("region")).join(current, STATION)
+    counts = [F.count_if(F.col("level") == F.lit(lv)).alias(lv.lower()) for lv in LEVELS]
+    g = j.groupBy("region").agg(
+        F.count(F.lit(1)).alias("stations"), F.count_if(F.col("no_data")).alias("no_data"), *counts,
+        F.max("rank").alias("_top"))
+    return g.select("region", "stations", "no_data", *[lv.lower() for lv in LEVELS],
+                    level_of_rank(F.col("_top")).alias("worst_level"))
