@@ -174,7 +174,19 @@ def evaluate_rows(raw: DataFrame, forecasts: DataFrame, offset_hours: int = UTC_
     ``observed_at`` and its nine parsed measures: the rejects and the usable rows of one batch come
     from a single evaluation, so a job can persist it and split it without folding twice."""
     f = parsed_forecasts(forecasts).withColumn("_has_fc", F.lit(True))
-    j = with_lead_cells(raw.join(f, ["station_id", "run_id"], "left"))
+    return _evaluate(with_lead_cells(raw.join(f, ["station_id", "run_id"], "left")), offset_hours)
+
+
+def evaluate_page_rows(parsed_pages: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
+    """:func:`evaluate_rows` for the reading rows of parsed pages with a forecast, each row carrying
+    its page's forecast (no join)."""
+    rows = page_readings(parsed_pages)
+    rows = rows.select("*", *[parse_measure(F.col(n)).alias(f"_fc_{n}") for n in FORECAST_FIELDS],
+                       F.lit(True).alias("_has_fc"))
+    return _evaluate(with_lead_cells(rows), offset_hours)
+
+
+def _evaluate(j: DataFrame, offset_hours: int) -> DataFrame:
     h = hour_label(F.col("_c0"))
     vals = measure_values([F.col(f"_c{i}") for i in range(1, 5)])
     return j.select("run_id", "row_no", "station_id", "captured_at",

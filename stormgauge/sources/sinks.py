@@ -67,9 +67,11 @@ def append_with_ids(spark: SparkSession, rows: DataFrame, table_path: str, order
 
 def write_report(spark: SparkSession, path: str, report: dict) -> None:
     """Write a one-line JSON report of a job run next to its output, and log it."""
+    import uuid
+
     log.info("%s: %s", path, json.dumps(report, default=str))
     spark.createDataFrame([{"report": json.dumps(report, default=str)}]).coalesce(1).write.mode(
-        "errorifexists").text(os.path.join(path, "_report"))
+        "errorifexists").text(os.path.join(path, "_report", uuid.uuid4().hex))
 
 
 def write_csv(df: DataFrame, path: str, header: list[str]) -> None:

@@ -186,3 +186,14 @@ def test_quality_bounds(spark):
                           (4, 1, 3, None, None, None)])
     got = {(r["issue"], r["rows"]) for r in quality.data_quality_report(df, T0 + dt.timedelta(hours=1)).collect()}
     assert got == {("humidity_out_of_range", 1), ("temp_out_of_range", 1)}
+
+
+def test_insert_batch_twice_inserts_once(spark, tmp_path):
+    from stormgauge.plans.ingest import insert_batch
+    target = obs_rows(spark, [(1, 1, 0, 1, 50, 20)])
+    batch = obs_rows(spark, [(5, 1, 60, 1, 50, 20), (6, 1, 60, 9, 50, 20), (7, 1, 0, 3, 50, 20), (8, 2, 0, 0, 50, 20)])
+    path = str(tmp_path / "store" / "observations")
+    first = sorted(r["id"] for r in insert_batch(spark, target, batch, path).collect())
+    assert first == [5, 8]
+    insert_batch(spark, target, batch, path)
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [5, 8]
