@@ -260,3 +260,44 @@ def resolve_level(decisions: DataFrame, policy: str = "ml_first") -> DataFrame:
 def find_divergences(resolved: DataFrame) -> DataFrame:
     """Rows where model and thresholds both gave a level and disagree."""
     return resolved.filter(F.col("diverges"))
+
+
+def conditions_as_of(obs: DataFrame, probes: DataFrame, window_hours: int = 24,
+                     shift_hours: int = -3) -> DataFrame:
+    """Backward as-of lookup for many probe times: for each ``(station_id, probe_at)`` the latest
+    reading (by ``captured_at``, then ``id``) captured in ``[probe_at - window, probe_at]`` whose
+    shifted capture time is not after the probe, with its nine measures (NULL as 0) and
+    ``reported_at = captured_at + shift``.  Probes without such a reading give no row.
+
+    Probes and readings are unioned per (station, capture day) and a running ``last(...,
+    ignorenulls)`` finds each probe's latest same-day reading; a probe early in its day takes the
+    previous day's last reading from a per-day table instead.  No task holds more than one
+    station-day, and no probe is paired with more than that one candidate.
+    """
+    from stormgauge.schemas import MEASURES
+    if window_hours > 24:
+        raise ValueError("the lookup window spans at most one earlier day")
+    lag = F.make_dt_interval(hours=F.lit(max(0, shift_hours)))
+    span = F.make_dt_interval(hours=F.lit(window_hours))
+    shift = F.make_dt_interval(hours=F.lit(shift_hours))
+    rec = F.struct("captured_at", "id", *MEASURES)
+    rows = obs.select(STATION, F.col("captured_at").alias("_t"), F.lit(0).alias("_kind"), F.col("id").alias("_id"),
+                      rec.alias("_r"), F.lit(None).cast("timestamp_ntz").alias("probe_at"))
+    asks = probes.select(STATION, (F.col("probe_at") - lag).alias("_t"), F.lit(1).alias("_kind"),
+                         F.lit(None).cast("long").alias("_id"), F.lit(None).cast(rows.schema["_r"].dataType).alias("_r"),
+                         "probe_at")
+    both = rows.unionByName(asks).withColumn("_day", F.date_trunc("day", F.col("_t")))
+    w = (Window.partitionBy(STATION, "_day").orderBy("_t", "_kind", "_id")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    same_day = (both.withColumn("_m", F.last("_r", ignorenulls=True).over(w))
+                .filter(F.col("_kind") == 1).select(STATION, "probe_at", "_day", "_m"))
+    last_of_day = (rows.withColumn("_day", F.date_trunc("day", F.col("_t")))
+                   .groupBy(STATION, "_day").agg(F.max("_r").alias("_carry"))
+                   .withColumn("_day", F.col("_day") + F.make_dt_interval(days=F.lit(1))))
+    j = same_day.join(last_of_day, [STATION, "_day"], "left")
+    pick = F.coalesce(F.col("_m"), F.col("_carry"))
+    found = j.select(STATION, "probe_at", pick.alias("_p")).filter(
+        F.col("_p").isNotNull() & (F.col("_p.captured_at") >= F.col("probe_at") - span))
+    zero = F.lit(0).cast(MEASURE_TYPE)
+    return found.select(STATION, "probe_at", (F.col("_p.captured_at") + shift).alias("reported_at"),
+                        *[F.coalesce(F.col(f"_p.{m}"), zero).alias(m) for m in MEASURES])

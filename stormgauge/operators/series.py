@@ -136,6 +136,8 @@ def accumulate_rainfall_hours(obs: DataFrame, horizons: Sequence[int] = HORIZONS
     a RANGE window runs inside each block; no task holds more than one station-block.
     """
     span = max(horizons) - 1
+    if block_hours <= span:
+        raise ValueError("a time block must be longer than the halo of the longest horizon")
     hour_us = 3600 * 1_000_000
     block_us = block_hours * hour_us
     us = F.unix_micros(F.col("observed_at").cast("timestamp"))

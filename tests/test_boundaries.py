@@ -197,3 +197,41 @@ def test_insert_batch_twice_inserts_once(spark, tmp_path):
     assert first == [5, 8]
     insert_batch(spark, target, batch, path)
     assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [5, 8]
+
+
+@pytest.mark.parametrize("block_hours", [24, 25, 48, 24 * 7])
+def test_clock_windows_do_not_depend_on_block_length(spark, sf0001, block_hours):
+    from stormgauge.sources.tables import read_table
+    obs = read_table(spark, sf0001, "observations")
+    ref = {r["id"]: tuple(r) for r in series.accumulate_rainfall_hours(obs).collect()}
+    got = {r["id"]: tuple(r) for r in series.accumulate_rainfall_hours(obs, block_hours=block_hours).collect()}
+    assert got == ref
+    with pytest.raises(ValueError):
+        series.accumulate_rainfall_hours(obs, block_hours=23)
+
+
+def test_conditions_as_of_many_probes(spark, sf001):
+    """The as-of lookup at many probe times equals a direct search of each probe's window."""
+    import duckdb
+    from stormgauge.sources.tables import read_table
+    from tests.oracle import _norm
+    obs = read_table(spark, sf001, "observations")
+    stations = [r[0] for r in obs.select("station_id").distinct().collect()]
+    probe_times = [dt.datetime(2025, 12, d, h, 30) for d in (1, 15, 31) for h in (0, 2, 3, 13, 23)]
+    probes = spark.createDataFrame([(s, t) for s in stations for t in probe_times],
+                                   "station_id long, probe_at timestamp_ntz")
+    got = sorted(tuple(_norm(x) for x in r) for r in alerting.conditions_as_of(obs, probes).collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW observations AS SELECT * FROM '{sf001}/observations.parquet'")
+    con.execute("CREATE TABLE probes (station_id BIGINT, probe_at TIMESTAMP)")
+    con.executemany("INSERT INTO probes VALUES (?, ?)", [(s, t) for s in stations for t in probe_times])
+    exp = con.execute("""
+        SELECT station_id, probe_at, captured_at - INTERVAL 3 HOUR, coalesce(precip, 0), coalesce(humidity, 0),
+          coalesce(temp, 0), coalesce(feels_like, 0), coalesce(temp_min, 0), coalesce(temp_max, 0),
+          coalesce(humidity_min, 0), coalesce(wind_max, 0), coalesce(uv_max, 0)
+        FROM (SELECT p.probe_at, o.*, row_number() OVER (PARTITION BY p.station_id, p.probe_at
+                ORDER BY o.captured_at DESC, o.id DESC) AS rn
+              FROM probes p JOIN observations o ON o.station_id = p.station_id
+               AND o.captured_at >= p.probe_at - INTERVAL 24 HOUR AND o.captured_at <= p.probe_at) WHERE rn = 1
+    """).fetchall()
+    assert got == sorted(tuple(_norm(x) for x in r) for r in exp)
