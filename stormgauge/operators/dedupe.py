@@ -96,19 +96,17 @@ def suppress_repeats(decisions: DataFrame, gap_seconds: int = REPEAT_GAP_SECONDS
     positioned = decisions if series.POS in decisions.columns else series.with_positions(
         decisions, order=(time_col, "id"))
     decisions = decisions.drop(series.POS)
-    expanded, w = series.blocked(positioned, 1)
-    prev_level = F.lag("level").over(w)
-    prev_t = F.lag(time_col).over(w)
-    starts = expanded.withColumn(
-        "_start",
-        prev_t.isNull() | ~F.coalesce(prev_level.eqNullSafe(F.col("level")), F.lit(False))
-        | (F.col(time_col) >= prev_t + gap))
-    marked = series.own_rows(starts)
-    seg = _segment_starts(marked)
-    single = seg.groupBy(STATION, "_seg").agg(F.count(F.lit(1)).alias("_n"))
-    j = seg.join(single, [STATION, "_seg"])
-    alone = j.filter(F.col("_n") == 1).drop("_n", "_seg", "_start", series.POS)
-    multi = j.filter(F.col("_n") > 1)
+    expanded, w = series.blocked(positioned, 1, following=1)
+    prev_level, prev_t = F.lag("level").over(w), F.lag(time_col).over(w)
+    next_level, next_t = F.lead("level").over(w), F.lead(time_col).over(w)
+    t, lv = F.col(time_col), F.col("level")
+    start = prev_t.isNull() | ~F.coalesce(prev_level.eqNullSafe(lv), F.lit(False)) | (t >= prev_t + gap)
+    next_start = next_t.isNull() | ~F.coalesce(next_level.eqNullSafe(lv), F.lit(False)) | (next_t >= t + gap)
+    marked = series.own_rows(expanded.withColumn("_start", start).withColumn("_alone", start & next_start))
+    # A decision that starts its segment and is followed by another start is kept on its own;
+    # only the few multi-decision segments are gathered and folded.
+    alone = marked.filter(F.col("_alone")).drop("_alone", "_start", series.POS)
+    multi = _segment_starts(marked.filter(~F.col("_alone")).drop("_alone"))
     cols = [c for c in decisions.columns]
     folded = (multi.groupBy(STATION, "_seg")
               .agg(F.sort_array(F.collect_list(F.struct(series.POS, time_col, *[c for c in cols if c not in (

@@ -64,18 +64,21 @@ def with_positions(df: DataFrame, by: str = STATION, order: Sequence[str] = ORDE
 
 
 def blocked(df: DataFrame, preceding: int, by: str = STATION,
-            block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, Window]:
-    """Assign rows with ``_pos`` to bounded blocks with a halo of ``preceding`` rows.
+            block_rows: int = BLOCK_ROWS, following: int = 0) -> tuple[DataFrame, Window]:
+    """Assign rows with ``_pos`` to bounded blocks with a halo of ``preceding`` rows (and, for
+    ``lead``, of ``following`` rows from the next block).
 
     Returns the expanded rows (own rows have ``_halo`` false) and the window to evaluate over them.
     Drop the halo copies with :func:`own_rows` after computing window columns.
     """
-    if preceding >= block_rows:
+    if preceding + following >= block_rows:
         raise ValueError("the halo must be smaller than a block")
     pos0 = F.col(POS) - 1
     blk = F.floor(pos0 / F.lit(block_rows)).cast("long")
-    in_halo = F.pmod(pos0, F.lit(block_rows)) >= F.lit(block_rows - preceding)
-    blocks = F.when(in_halo, F.array(blk, blk + 1)).otherwise(F.array(blk))
+    offset = F.pmod(pos0, F.lit(block_rows))
+    nxt = F.when(offset >= F.lit(block_rows - preceding), F.array(blk + 1)).otherwise(F.array())
+    prv = F.when((offset < F.lit(following)) & (blk > 0), F.array(blk - 1)).otherwise(F.array())
+    blocks = F.concat(F.array(blk), nxt.cast("array<bigint>"), prv.cast("array<bigint>"))
     expanded = (df.withColumn("_own", blk)
                 .withColumn(BLOCK, F.explode(blocks))
                 .withColumn(HALO, F.col(BLOCK) != F.col("_own"))
