@@ -160,3 +160,23 @@ def dedupe_observations(spark: SparkSession, base_dir: str, out_dir: str | None
     table = os.path.join(out, "observations")
     sinks.write_table(dedupe.dedupe_observations(obs), table)
     return spark.read.parquet(table)
+
+
+# Reference SQL for rain spells: gaps and islands over each station's stored readings.
+STORM_EVENTS_SQL = """
+WITH o AS (SELECT *, coalesce(precip > 0, false) AS wet FROM observations),
+s AS (SELECT *, CASE WHEN wet AND NOT coalesce(lag(wet) OVER w, false) THEN 1 ELSE 0 END AS st
+      FROM o WINDOW w AS (PARTITION BY station_id ORDER BY captured_at, id)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY station_id ORDER BY captured_at, id ROWS UNBOUNDED PRECEDING) AS spell
+      FROM s)
+SELECT station_id, min(captured_at) AS started_at, max(captured_at) AS ended_at, count(*) AS readings,
+  CAST(sum(precip) AS DECIMAL(15,2)) AS total_precip, max(precip) AS peak_precip
+FROM g WHERE wet GROUP BY station_id, spell
+"""
+
+
+def storm_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rain spells per station over the stored history: runs of consecutive wet readings with
+    their start, end, length, total and peak rain - the storms an analyst reviews after an event."""
+    (obs,) = _read(spark, base_dir, "observations")
+    return reports.storm_events(obs)
