@@ -301,3 +301,17 @@ def conditions_as_of(obs: DataFrame, probes: DataFrame, window_hours: int = 24,
     zero = F.lit(0).cast(MEASURE_TYPE)
     return found.select(STATION, "probe_at", (F.col("_p.captured_at") + shift).alias("reported_at"),
                         *[F.coalesce(F.col(f"_p.{m}"), zero).alias(m) for m in MEASURES])
+
+
+def level_transitions(decisions: DataFrame) -> DataFrame:
+    """Readings whose threshold level differs from the station's previous stored reading, with
+    both levels and the trailing totals: the escalations and stand-downs of each station.  A
+    station's first reading is not a transition.  Uses the positions the decisions carry, in one
+    more bounded lag window."""
+    positioned = decisions if series.POS in decisions.columns else series.with_positions(decisions)
+    expanded, w = series.blocked(positioned, 1)
+    prev = F.lag("threshold_level").over(w)
+    marked = series.own_rows(expanded.withColumn("from_level", prev))
+    return marked.filter(F.col("from_level").isNotNull() & (F.col("from_level") != F.col("threshold_level"))).select(
+        "id", STATION, "captured_at", "from_level", F.col("threshold_level").alias("to_level"),
+        "precip_1h", "precip_4h", "precip_24h")
