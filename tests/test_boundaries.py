@@ -235,3 +235,19 @@ def test_conditions_as_of_many_probes(spark, sf001):
                AND o.captured_at >= p.probe_at - INTERVAL 24 HOUR AND o.captured_at <= p.probe_at) WHERE rn = 1
     """).fetchall()
     assert got == sorted(tuple(_norm(x) for x in r) for r in exp)
+
+
+def test_stations_do_not_affect_each_other(spark, sf0001):
+    from stormgauge.sources.tables import read_table
+    obs = read_table(spark, sf0001, "observations")
+    one = obs.select("station_id").first()[0]
+    alone = {r["id"]: tuple(r) for r in series.accumulate_rainfall(obs.filter(F.col("station_id") == one)).collect()}
+    together = {r["id"]: tuple(r) for r in series.accumulate_rainfall(obs).filter(F.col("station_id") == one).collect()}
+    assert alone == together
+
+
+def test_training_label_equals_threshold_level(spark, sf001):
+    from stormgauge.sources.tables import read_table
+    acc = series.accumulate_rainfall(read_table(spark, sf001, "observations"))
+    both = features.training_labels(features.classify_by_threshold(acc))
+    assert both.filter(F.col("label") != F.col("level")).count() == 0
