@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormgauge.functions import times
 from stormgauge.functions.levels import level_of_rank, rank_of_level, threshold_rank
 from stormgauge.operators import series
 from stormgauge.operators.series import SUM_TYPE, rain0
@@ -188,7 +189,7 @@ def evaluate_hourly(obs: DataFrame, start, end, window_hours: int = 24,
 
     def hours_between(lo: Column, hi: Column) -> Column:
         lo = F.greatest(_ceil_hour(lo), t_start)
-        hi = F.least(F.date_trunc("hour", hi), t_end)
+        hi = F.least(times.trunc_hour(hi), t_end)
         return F.when(lo <= hi, F.sequence(lo, hi, F.make_dt_interval(hours=F.lit(1))))
 
     def evaluations(last_t, frame, humidity, temp, observed_at, hi) -> Column:
@@ -228,7 +229,7 @@ def evaluate_hourly(obs: DataFrame, start, end, window_hours: int = 24,
 
 
 def _ceil_hour(ts: Column) -> Column:
-    floor = F.date_trunc("hour", ts)
+    floor = times.trunc_hour(ts)
     return F.when(floor == ts, floor).otherwise(floor + F.make_dt_interval(hours=F.lit(1)))
 
 
@@ -286,12 +287,12 @@ def conditions_as_of(obs: DataFrame, probes: DataFrame, window_hours: int = 24,
     asks = probes.select(STATION, (F.col("probe_at") - lag).alias("_t"), F.lit(1).alias("_kind"),
                          F.lit(None).cast("long").alias("_id"), F.lit(None).cast(rows.schema["_r"].dataType).alias("_r"),
                          "probe_at")
-    both = rows.unionByName(asks).withColumn("_day", F.date_trunc("day", F.col("_t")))
+    both = rows.unionByName(asks).withColumn("_day", times.trunc_day(F.col("_t")))
     w = (Window.partitionBy(STATION, "_day").orderBy("_t", "_kind", "_id")
          .rowsBetween(Window.unboundedPreceding, 0))
     same_day = (both.withColumn("_m", F.last("_r", ignorenulls=True).over(w))
                 .filter(F.col("_kind") == 1).select(STATION, "probe_at", "_day", "_m"))
-    last_of_day = (rows.withColumn("_day", F.date_trunc("day", F.col("_t")))
+    last_of_day = (rows.withColumn("_day", times.trunc_day(F.col("_t")))
                    .groupBy(STATION, "_day").agg(F.max("_r").alias("_carry"))
                    .withColumn("_day", F.col("_day") + F.make_dt_interval(days=F.lit(1))))
     j = same_day.join(last_of_day, [STATION, "_day"], "left")

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormgauge.functions import times
 from stormgauge.functions.numbers import parse_measure
 from stormgauge.functions.text import fold_cell
 from stormgauge.operators.dedupe import OBS_KEY, first_per_key, insert_if_absent
@@ -69,7 +70,7 @@ def hour_label(label: Column) -> Column:
 
 def observation_time(captured_at: Column, hour: Column, offset_hours: int = UTC_OFFSET_HOURS) -> Column:
     """Midnight of the capture's (UTC) date plus the hour label, shifted to local station time."""
-    return (F.date_trunc("day", captured_at) + F.make_dt_interval(hours=hour)
+    return (times.trunc_day(captured_at) + F.make_dt_interval(hours=hour)
             + F.make_dt_interval(hours=F.lit(offset_hours)))
 
 

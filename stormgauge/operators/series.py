@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormgauge.functions import times
 from stormgauge.scale import HORIZONS
 
 STATION = "station_id"
@@ -48,7 +49,7 @@ def with_positions(df: DataFrame, by: str = STATION, order: Sequence[str] = ORDE
     """
     time_col = order[0]
     b = "_bucket"
-    keyed = df.withColumn(b, F.date_trunc(bucket, F.col(time_col)))
+    keyed = df.withColumn(b, times.trunc(bucket, F.col(time_col)))
     local = Window.partitionBy(by, b).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     numbered = keyed.withColumn("_rn", F.row_number().over(local))
     counts = keyed.groupBy(by, b).agg(F.count(F.lit(1)).alias("_n"))
