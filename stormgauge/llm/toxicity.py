@@ -23,7 +23,8 @@ CATEGORIES = ("quality", "toxic")
 SAMPLE = 10_000
 FEATURES = 3000
 FOLDS = 3
-THRESHOLD = 0.5
+#: Above what clean documents get when they are held out of training.
+THRESHOLD = 0.2
 
 
 class Model(NamedTuple):
