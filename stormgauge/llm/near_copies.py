@@ -4,7 +4,8 @@ Two documents link when their sets of distinct word n-grams have a Jaccard simil
 ``percent`` / 100. If every set is sorted in one global order, linked sets share an element among their
 first few, so only documents with a common prefix element have to be compared. The order puts rare
 n-grams first; how frequent each one is comes from a table of counters of fixed size, filled from all
-documents. It affects speed only: any order gives the same links.
+documents. To keep the counters sharp, the order begins with a part of all n-grams that is large enough
+for most prefixes, and only those are counted. It affects speed only: any order gives the same links.
 
 1. Documents with equal prefix, size and content collapse into one group, represented by its smallest
    id. Thousands of copies cost as much as one.
@@ -56,8 +57,13 @@ def gram_sets(text: Text, n: int) -> list[np.ndarray]:
     return sets
 
 
-def _counters(docs: DataFrame, n: int) -> np.ndarray:
-    """How many documents hold the n-grams of each counter, as twice its binary logarithm."""
+def _leading(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Which n-grams the global order begins with: two and a half times as many as a prefix needs."""
+    return (grams & np.uint64(1023)) < np.uint64(min(1024, 1024 * 5 * (100 - percent) // 200))
+
+
+def _counters(docs: DataFrame, n: int, percent: int) -> np.ndarray:
+    """How many documents hold the leading n-grams of each counter, as eight times its binary logarithm."""
     width = (1 << COUNTER_BITS) // PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,9 +72,9 @@ def _counters(docs: DataFrame, n: int) -> np.ndarray:
         total = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
             for text in slices(batch.column(0)):
-                sets = gram_sets(text, n)
-                total += np.bincount(np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS),
-                                     minlength=len(total)).astype(np.uint32)
+                grams = np.concatenate(gram_sets(text, n))
+                at = grams[_leading(grams, percent)] >> np.uint64(64 - COUNTER_BITS)
+                np.add.at(total, at, np.uint32(1))
         yield pa.record_batch({"part": pa.array(range(PARTS), pa.int32()), "counts": pa.array(
             [zlib.compress(total[i * width:(i + 1) * width].tobytes(), 1) for i in range(PARTS)], pa.binary())})
 
@@ -79,7 +85,7 @@ def _counters(docs: DataFrame, n: int) -> np.ndarray:
         for batch in tables:
             for x in batch.column("counts"):
                 total += np.frombuffer(zlib.decompress(x.as_py()), np.uint32)
-        level = (2 * np.log2(np.maximum(total, 1))).astype(np.uint8)
+        level = (8 * np.log2(np.maximum(total, 1))).astype(np.uint8)
         yield pa.record_batch({"part": pa.array([key[0].as_py()], pa.int32()), "level": pa.array([level.tobytes()], pa.binary())})
 
     add.__annotations__ = {"key": tuple[pa.Scalar, ...], "tables": Iterator[pa.RecordBatch], "return": Iterator[pa.RecordBatch]}
@@ -104,7 +110,7 @@ def _least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document its set's size, digest, histogram and prefix in the global order."""
-    levels = docs.sparkSession.sparkContext.broadcast(_counters(docs, n))
+    levels = docs.sparkSession.sparkContext.broadcast(_counters(docs, n, percent))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
@@ -115,7 +121,9 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for text in slices(batch.column(1)):
                 rows = []
                 for own in gram_sets(text, n):
-                    order = own >> np.uint64(8) | levels.value[own >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64) << np.uint64(56)
+                    level = levels.value[own >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64)
+                    level = np.where(_leading(own, percent), level, np.uint64(256))
+                    order = level << np.uint64(55) | own >> np.uint64(9)
                     prefix = len(own) - int(_least_overlap(len(own), percent)) + 1 if len(own) else 0
                     first = np.sort(np.partition(order, prefix - 1)[:prefix]) if prefix else order
                     rows.append((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), *_histogram(own), first.view(np.int64)))
@@ -204,9 +212,19 @@ def _true_links(n: int, percent: int):
         ids = table.column("doc_id").to_numpy()
         sets = [s for chunk in table.column("text").chunks for text in slices(chunk) for s in gram_sets(text, n)]
         size = np.array([len(s) for s in sets])
-        order = np.argsort(size, kind="stable")
-        ids, size, sets = ids[order], size[order], [sets[i] for i in order]
         _, grams = np.unique(np.concatenate(sets), return_inverse=True)
+        # Who has too many n-grams of its own links with nobody; without it, others may have too many.
+        owner, left = np.repeat(np.arange(len(sets)), size), len(sets) + 1
+        sets = np.split(grams, np.cumsum(size)[:-1])
+        alive = np.ones(len(sets), bool)
+        while alive.sum() < left:
+            left = alive.sum()
+            shared = np.bincount(grams, alive[owner])[grams] > 1
+            alive &= np.bincount(owner, shared, len(sets)) >= _least_overlap(size, percent)
+        order = np.flatnonzero(alive)
+        order = order[np.argsort(size[order], kind="stable")]
+        ids, size = ids[order], size[order]
+        grams = np.concatenate([grams[:0], *(sets[i] for i in order)])
         edge = np.concatenate([[0], np.cumsum(size)])
         marked = np.zeros(int(grams.max(initial=0)) + 1, np.int64)
         label, a, b = np.arange(len(ids)), [], []
