@@ -33,6 +33,8 @@ COUNTER_BITS = 22
 PARTS = 64
 #: N-grams in one block of a cluster: what a task holds at once, twice.
 BLOCK_GRAMS = 3_000_000
+#: Size of the bit table (1 MB) that keeps most texts outside any cluster from being shuffled.
+MEMBER_BITS = 1 << 23
 
 
 def gram_sets(text: Text, n: int) -> list[np.ndarray]:
@@ -254,6 +256,23 @@ def _true_links(n: int, percent: int):
     return verify
 
 
+def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is a ``node`` of ``members``, and a few others that share a bit."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(MEMBER_BITS))
+    words = (members.select(place("node").alias("place")).groupBy(F.expr("place div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow())
+    table = np.zeros(MEMBER_BITS // 64, np.int64)
+    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    bits = docs.sparkSession.sparkContext.broadcast(table.view(np.uint8))
+
+    def held(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((bits.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    held.__annotations__ = {"places": pa.Array, "return": pa.Array}
+    return docs.filter(F.arrow_udf(held, "boolean")(place("doc_id")))
+
+
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -277,7 +296,8 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     spread = (members.join(blocks, "component").withColumn("own", own)
               .select("node", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "own")
               .select("node", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
-    linked = (docs.join(spread, docs.doc_id == spread.node).groupBy("component", "x", "y")
+    texts = _likely_members(docs, members)
+    linked = (texts.join(spread, F.col("doc_id") == F.col("node")).groupBy("component", "x", "y")
               .applyInArrow(_true_links(n, percent), "a bigint, b bigint"))
     same = signed.filter("n > 0").join(groups.select("n", "digest", "group"), ["n", "digest"]).select(
         F.col("doc_id").alias("id"), "group").distinct()
