@@ -10,18 +10,19 @@ for most prefixes, and only those are counted. It affects speed only: any order
 1. Documents with equal prefix, size and content collapse into one group, represented by its smallest
    id. Thousands of copies cost as much as one.
 2. Groups that share a prefix element are filtered in pairs by size and by a small histogram of their
-   n-grams, whose distance can't exceed the real one. Survivors form clusters; no link leaves one.
+   n-grams, whose distance can't exceed the real one. Survivors form clusters; no link leaves one. A
+   wider histogram, which only the members' ids have to meet, then splits the clusters further.
 3. Each cluster's texts are read again and all its members verified exactly, in blocks when a cluster
    is large. Pairs that are known to be connected are not compared again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgauge.llm.components import components
@@ -31,8 +32,10 @@ from stormgauge.llm.words import Text, lower, mix, slices, windows, words
 #: The frequency table has 2 ** COUNTER_BITS counters; it is all that is sent to every executor (4 MB).
 COUNTER_BITS = 22
 PARTS = 64
-#: N-grams in one block of a cluster: what a task holds at once, twice.
+#: N-grams, and wide histograms, in one block of a cluster: what a task holds at once, twice.
 BLOCK_GRAMS = 3_000_000
+BLOCK_MEMBERS = 8192
+BINS = 256
 #: Size of the bit table (1 MB) that keeps most texts outside any cluster from being shuffled.
 MEMBER_BITS = 1 << 23
 
@@ -128,14 +131,15 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     order = level << np.uint64(55) | own >> np.uint64(9)
                     prefix = len(own) - int(_least_overlap(len(own), percent)) + 1 if len(own) else 0
                     first = np.sort(np.partition(order, prefix - 1)[:prefix]) if prefix else order
-                    rows.append((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), *_histogram(own), first.view(np.int64)))
-                size, digest, low, high, prefix = zip(*rows)
+                    rows.append((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), *_histogram(own),
+                                 np.bincount((own % np.uint64(BINS)).astype(np.int64), minlength=BINS).astype(np.uint8).tobytes(), first.view(np.int64)))
+                size, digest, low, high, bins, prefix = zip(*rows)
                 yield pa.record_batch({
                     "doc_id": ids[at:at + len(rows)], "n": pa.array(size, pa.int64()), "digest": pa.array(digest, pa.binary()),
-                    "low": pa.array(low, pa.int64()), "high": pa.array(high, pa.int64()), "prefix": pa.array(prefix, pa.list_(pa.int64()))})
+                    "low": pa.array(low, pa.int64()), "high": pa.array(high, pa.int64()), "bins": pa.array(bins, pa.binary()), "prefix": pa.array(prefix, pa.list_(pa.int64()))})
                 at += len(rows)
 
-    return docs.mapInArrow(sign, "doc_id bigint, n bigint, digest binary, low bigint, high bigint, prefix array<bigint>")
+    return docs.mapInArrow(sign, "doc_id bigint, n bigint, digest binary, low bigint, high bigint, bins binary, prefix array<bigint>")
 
 
 def _connect(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -207,6 +211,39 @@ def _and_end(batches: Iterator) -> Iterator:
     yield None
 
 
+def _linked(ids: np.ndarray, size: np.ndarray, percent: int, alike: Callable) -> pa.Table:
+    """Links (``a``, ``b``) that connect every pair for which ``alike(i, others)`` holds, of sets sorted by
+    size. It is asked only about sizes that can link and pairs not yet connected."""
+    label, a, b = np.arange(len(ids)), [ids[:0]], [ids[:0]]
+    for i in range(len(ids) - 1):
+        others = np.arange(i + 1, int(np.searchsorted(size * percent, 100 * size[i], "right")))
+        others = others[label[others] != label[i]]
+        if size[i] and len(others):
+            hit = others[alike(i, others)]
+            label[np.isin(label, label[hit])] = label[i]
+            a.append(np.full(len(hit), ids[i]))
+            b.append(ids[hit])
+    return pa.table({"a": pa.array(np.concatenate(a), pa.int64()), "b": pa.array(np.concatenate(b), pa.int64())})
+
+
+def _close_links(percent: int):
+    """For the wide histograms of two blocks of a cluster: links between those near enough."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n")
+        size = table.column("n").to_numpy()
+        bins = np.frombuffer(b"".join(table.column("bins").to_pylist()), np.uint8).reshape(-1, BINS)
+
+        def alike(i: int, others: np.ndarray) -> np.ndarray:
+            gap = bins[others] - bins[i]  # modulo 256, like the counts
+            return np.minimum(gap, -gap).sum(1, dtype=np.int64) * (100 + percent) <= (100 - percent) * (size[i] + size[others])
+
+        return _linked(table.column("node").to_numpy(), size, percent, alike)
+
+    compare.__annotations__ = {"table": pa.Table, "return": pa.Table}
+    return compare
+
+
 def _true_links(n: int, percent: int):
     """For all texts of two blocks of a cluster: links that connect every pair of linked members."""
 
@@ -225,37 +262,31 @@ def _true_links(n: int, percent: int):
             alive &= np.bincount(owner, shared, len(sets)) >= _least_overlap(size, percent)
         order = np.flatnonzero(alive)
         order = order[np.argsort(size[order], kind="stable")]
-        ids, size = ids[order], size[order]
-        grams = np.concatenate([grams[:0], *(sets[i] for i in order)])
-        edge = np.concatenate([[0], np.cumsum(size)])
-        marked = np.zeros(int(grams.max(initial=0)) + 1, np.int64)
-        label, a, b = np.arange(len(ids)), [], []
-        for i in range(len(ids) - 1):
-            end = int(np.searchsorted(size * percent, 100 * size[i], "right"))
-            others = np.arange(i + 1, end)
-            others = others[label[others] != label[i]]
-            if not size[i] or not len(others):
-                continue
-            own = grams[edge[i]:edge[i + 1]]
-            marked[own] = 1
-            if 2 * len(others) > end - i:
-                sums = np.concatenate([[0], np.cumsum(marked[grams[edge[i + 1]:edge[end]]])])
-                both = sums[edge[others + 1] - edge[i + 1]] - sums[edge[others] - edge[i + 1]]
-            else:
-                both = np.array([marked[grams[edge[j]:edge[j + 1]]].sum() for j in others])
-            marked[own] = 0
-            hit = others[100 * both >= percent * (size[i] + size[others] - both)]
-            for old in np.unique(label[hit]):
-                label[label == old] = label[i]
-            a.append(np.full(len(hit), ids[i]))
-            b.append(ids[hit])
-        a, b = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (a, b))
-        return pa.table({"a": a, "b": b})
+        size, sets = size[order], [sets[i] for i in order]
+        marked = np.zeros(int(grams.max(initial=0)) + 1, bool)
+
+        def alike(i: int, others: np.ndarray) -> np.ndarray:
+            marked[sets[i]] = True
+            both = np.array([np.count_nonzero(marked[sets[j]]) for j in others])
+            marked[sets[i]] = False
+            return 100 * both >= percent * (size[i] + size[others] - both)
+
+        return _linked(ids[order], size, percent, alike)
 
     verify.__annotations__ = {"table": pa.Table, "return": pa.Table}
     return verify
 
 
+def _in_blocks(members: DataFrame, weight: Column, most: int) -> DataFrame:
+    """``members`` of clusters with block numbers ``x`` and ``y``, such that any two members of a cluster
+    meet under some pair, and the members of a block weigh about ``most`` or less."""
+    blocks = members.groupBy("component").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (members.join(blocks, "component").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other")).drop("own", "other", "blocks"))
+
+
 def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is a ``node`` of ``members``, and a few others that share a bit."""
     place = lambda c: F.pmod(F.xxhash64(c), F.lit(MEMBER_BITS))
@@ -283,22 +314,21 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = stored(_signatures(docs, n, percent), "near-copies")
     groups = (signed.filter("n > 0 and doc_id is not null").groupBy("n", "digest")
-              .agg(F.min("doc_id").alias("group"), F.min(F.struct("doc_id", "low", "high", "prefix")).alias("s")))
+              .agg(F.min("doc_id").alias("group"), F.min(F.struct("doc_id", "low", "high", "bins", "prefix")).alias("s")))
     index = groups.select(F.explode("s.prefix").alias("element"), "group", "n", "s.low", "s.high")
     near = (index.repartition("element").sortWithinPartitions("element", "n", "group")
             .mapInArrow(_candidate_links(percent), "a bigint, b bigint").distinct())
     clusters = components(near)
 
-    members = (groups.select("group", "n").join(clusters, F.col("group") == F.col("node"))
-               .groupBy("node", "component").agg(F.sum("n").alias("n")))
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    spread = (members.join(blocks, "component").withColumn("own", own)
-              .select("node", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "own")
-              .select("node", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+    members = groups.select("group", "n", "s.bins").join(clusters, F.col("group") == F.col("node")).drop("group")
+    close = (_in_blocks(members, F.lit(1), BLOCK_MEMBERS).groupBy("component", "x", "y")
+             .applyInArrow(_close_links(percent), "a bigint, b bigint"))
+    members = stored(groups.select("group", "n").join(components(close), F.col("group") == F.col("node"))
+                     .groupBy("node", "component").agg(F.sum("n").alias("n")), "near-copies")
+
     texts = _likely_members(docs, members)
-    linked = (texts.join(spread, F.col("doc_id") == F.col("node")).groupBy("component", "x", "y")
-              .applyInArrow(_true_links(n, percent), "a bigint, b bigint"))
+    linked = (texts.join(_in_blocks(members, F.col("n"), BLOCK_GRAMS), F.col("doc_id") == F.col("node"))
+              .groupBy("component", "x", "y").applyInArrow(_true_links(n, percent), "a bigint, b bigint"))
     same = signed.filter("n > 0").join(groups.select("n", "digest", "group"), ["n", "digest"]).select(
         F.col("doc_id").alias("id"), "group").distinct()
     found = components(linked)
