@@ -14,7 +14,7 @@ import pyarrow as pa
 from stormgauge.llm.words import Text, is_blank, slices, span_hashes, words
 
 #: Distinct stretches that a worker remembers; when they are more, it starts afresh.
-MEMO = 400_000
+MEMO = 300_000
 
 
 def take(pool: np.ndarray, start: np.ndarray, length: np.ndarray, pick: np.ndarray) -> np.ndarray:
@@ -48,7 +48,7 @@ def encoder(borders: Callable[[Text], tuple], encode: Callable[[list[bytes]], li
     memo: dict[bytes, bytes] = {}
 
     def column(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for text in slices(texts, 4 << 20):
+        for text in slices(texts, 1 << 20):
             start, end = borders(text)
             kinds, first, pick = np.unique(span_hashes(text.data, start, end), return_index=True, return_inverse=True)
             raw = text.data.tobytes()

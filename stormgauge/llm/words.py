@@ -38,7 +38,7 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-def slices(column: pa.Array, most: int = 2 << 20) -> Iterator[Text]:
+def slices(column: pa.Array, most: int = 1 << 19) -> Iterator[Text]:
     """The column (null: empty) in consecutive slices of about ``most`` bytes, so that working
     memory follows the slice, or the longest text, and not the Arrow batch. No text is cut."""
     column = column.cast(pa.large_string()).fill_null("")
