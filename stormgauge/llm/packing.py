@@ -99,9 +99,12 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, keep_ids: bool =
         from pyspark import TaskContext
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         coder = Tokenizer.from_str(model.value)
-        tokens = encoder(by_words, lambda keys: [e.ids for e in coder.encode_batch(
-            [k.decode() for k in keys], add_special_tokens=False)])
+        # A thousand words at a time: an encoding takes far more memory than its ids.
+        tokens = encoder(by_words, lambda keys: [
+            e.ids for i in range(0, len(keys), 1000)
+            for e in coder.encode_batch_fast([k.decode() for k in keys[i:i + 1000]], add_special_tokens=False)])
         packer = Packer(length, TaskContext.get().partitionId() << 36)
         names = ["doc_id", "ids", "doc_tokens", "start", "length"]
 
