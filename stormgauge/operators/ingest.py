@@ -246,3 +246,10 @@ def rejected_page_rows(parsed_pages: DataFrame) -> DataFrame:
     rows = page_readings(parsed_pages)
     rows = rows.select("*", *[parse_measure(F.col(n)).alias(f"_fc_{n}") for n in FORECAST_FIELDS])
     return reject_reasons(rows.withColumn("_has_fc", F.lit(True)))
+
+
+def in_span_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored ``keys`` between the first and last ``observed_at`` of ``rows``: no others can match,
+    and the two bounds let the scan of a long history skip most of its files."""
+    first, last = rows.agg(F.min("observed_at"), F.max("observed_at")).first()
+    return keys.filter(F.col("observed_at").between(F.lit(first), F.lit(last)))

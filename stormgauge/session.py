@@ -49,31 +49,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new output folder for one run of ``job``; never reused, so nothing is overwritten."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return os.path.join(shared_dir(spark), "stormgauge", job, f"{stamp}-{uuid.uuid4().hex[:8]}")
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (needed by the pandas state functions of the
-    streaming jobs): zip it into the shared folder once per session and add it with ``addPyFile``."""
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.abspath(__file__))
-    folder = os.path.join(shared_dir(spark), "stormgauge", "pyfiles", f"{app}-{uuid.uuid4().hex[:8]}")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        raise RuntimeError("ship the package with --py-files when the shared folder is not a local path")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "stormgauge.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for dirpath, _, files in os.walk(root):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(dirpath, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)

@@ -17,16 +17,16 @@ def scan_sql_table(spark: SparkSession, url: str, query: str, partition_column:
     """
     props = dict(properties or {})
     sub = f"({query}) stormgauge_q"
-    reader = spark.read.format("jdbc").option("url", url).options(**props)
+    reader = lambda: spark.read.format("jdbc").option("url", url).options(**props)
     if partition_column is None:
-        return reader.option("dbtable", sub).load()
+        return reader().option("dbtable", sub).load()
     if lower is None or upper is None:
-        bounds = (reader.option("query", f"SELECT min({partition_column}) AS lo, max({partition_column}) AS hi "
+        bounds = (reader().option("query", f"SELECT min({partition_column}) AS lo, max({partition_column}) AS hi "
                                          f"FROM {sub}").load().first())
         lower = bounds["lo"] if lower is None else lower
         upper = bounds["hi"] if upper is None else upper
     if lower is None:
-        return reader.option("dbtable", sub).load()
-    return (reader.option("dbtable", sub).option("partitionColumn", partition_column)
+        return reader().option("dbtable", sub).load()
+    return (reader().option("dbtable", sub).option("partitionColumn", partition_column)
             .option("lowerBound", str(lower)).option("upperBound", str(upper))
             .option("numPartitions", str(num_partitions)).load())

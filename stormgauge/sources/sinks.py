@@ -50,18 +50,17 @@ def with_new_ids(rows: DataFrame, start_after: int, col: str = "id") -> DataFram
 
 def append_with_ids(spark: SparkSession, rows: DataFrame, table_path: str, order: list[str] | None = None,
                     existing: DataFrame | None = None, col: str = "id") -> DataFrame:
-    """Append ``rows`` to the Parquet table at ``table_path`` with new increasing ids after the
-    largest id of the table (or of ``existing`` when the table does not exist yet).  Returns the
-    appended rows as stored."""
+    """Append ``rows`` to the Parquet table at ``table_path`` with new ids after the largest id of the
+    table and of ``existing``, increasing in the given order over all rows.  Returns the appended rows
+    as stored."""
+    base = max_id(existing, col) if existing is not None else 0
     if table_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-        base = max_id(current, col)
-    else:
-        base = max_id(existing, col) if existing is not None else 0
-    if order:
-        rows = rows.sortWithinPartitions(*order)
-    staged = with_new_ids(rows, base, col)
-    staged.write.mode("append").parquet(table_path)
+        base = max(base, max_id(spark.read.parquet(table_path), col))
+    # The range partitioning reads the rows once for its bounds and once more to deal them out.
+    rows = rows.persist()
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+    with_new_ids(ordered, base, col).write.mode("append").parquet(table_path)
+    rows.unpersist()
     return spark.read.parquet(table_path).filter(F.col(col) > base)
 
 

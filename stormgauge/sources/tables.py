@@ -68,16 +68,14 @@ def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, base_dir, n) for n in names]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster's cores before CPU-heavy row work (text folding,
-    regex extraction).  A table stored as one small file is read by a single task; a large table
-    already arrives in many splits and is returned unchanged, so this never adds a shuffle at scale.
-
-    The spread rows are persisted: the optimizer pushes filters through a repartition, which would
-    move the row work back into the single scan task, but not into a persisted relation."""
-    from pyspark import StorageLevel
-
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+def check_stream_source(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Fail if the files at ``path`` lack a column of ``schema``: a stream with a declared schema would
+    read it as NULL.  A folder without files yet passes."""
+    from pyspark.errors import AnalysisException
+    try:
+        found = spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            return
+        raise
+    conform(found, schema, path)

@@ -18,11 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from stormgauge import schemas
 from stormgauge.operators import ingest
 from stormgauge.sources import sinks
-from stormgauge.sources.tables import spread
+from stormgauge.sources.tables import check_stream_source
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream with a declared schema; files are taken in arrival order."""
+    check_stream_source(spark, path, schema)
     r = spark.readStream.schema(schema)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
@@ -32,14 +33,15 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
 def ingest_batch(spark: SparkSession, batch: DataFrame, forecasts: DataFrame, base_obs: DataFrame,
                  target_path: str, quarantine_path: str, epoch_id: int) -> None:
     """One micro-batch: quarantine its rejects, insert its new station-hours."""
-    evaluated = ingest.evaluate_rows(spread(batch), forecasts).persist()
+    evaluated = ingest.evaluate_rows(batch, forecasts).persist()
     rejects = evaluated.filter(F.col("reason").isNotNull()).select(
         "run_id", "row_no", "station_id", "reason", F.lit(epoch_id).alias("epoch"))
     rejects.write.mode("append").parquet(quarantine_path)
     keys = base_obs.select("station_id", "observed_at")
     if sinks.table_exists(spark, target_path):
         keys = keys.unionByName(spark.read.parquet(target_path).select("station_id", "observed_at"))
-    new_rows = ingest.new_observations(evaluated.filter(F.col("reason").isNull()).drop("reason"), keys)
+    usable = evaluated.filter(F.col("reason").isNull()).drop("reason")
+    new_rows = ingest.new_observations(usable, ingest.in_span_of(usable, keys))
     sinks.append_with_ids(spark, new_rows, target_path, order=["run_id", "station_id", "observed_at"],
                           existing=base_obs)
     evaluated.unpersist()

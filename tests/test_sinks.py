@@ -25,3 +25,36 @@ def test_csv_round_trip_with_awkward_values(spark, tmp_path):
     assert (first["precipitacao_1h"], first["precipitacao_4h"], first["precipitacao_24h"]) == ("0.3", "-1.3", "--")
     header = open(next(p for p in (tmp_path / "csv").iterdir() if p.suffix == ".csv"), encoding="utf-8").readline()
     assert header.strip().split(",") == alert_log.CSV_HEADER
+
+
+def test_appended_ids_follow_the_order_and_never_collide(spark, tmp_path):
+    from stormgauge.sources import sinks
+
+    path, base = str(tmp_path / "t"), spark.range(1, 100)
+    rows = spark.range(500).selectExpr("(id * 37) % 500 AS at").repartition(8, "at")
+    assert sinks.append_with_ids(spark, rows.limit(0), path, order=["at"], existing=base).count() == 0
+    got = sinks.append_with_ids(spark, rows, path, order=["at"], existing=base).orderBy("id").collect()
+    assert [r["at"] for r in got] == list(range(500)) and got[0]["id"] > 99
+
+
+def test_a_stream_source_without_a_column_fails(spark, tmp_path):
+    import pytest
+
+    from stormgauge import schemas
+    from stormgauge.sources.tables import SchemaError, check_stream_source
+
+    check_stream_source(spark, str(tmp_path / "nothing"), schemas.OBSERVATIONS)
+    spark.range(3).write.parquet(str(tmp_path / "some"))
+    with pytest.raises(SchemaError):
+        check_stream_source(spark, str(tmp_path / "some"), schemas.OBSERVATIONS)
+
+
+def test_a_second_monitor_cycle_within_the_hour_saves_nothing_new(spark, sf0001, tmp_path):
+    from datetime import datetime, timedelta
+
+    from stormgauge.plans import alerts
+
+    log, now = str(tmp_path / "log"), datetime(2026, 1, 1)
+    saved = alerts.monitor_alerts(spark, sf0001, as_of=now, log_path=log).filter("saved").count()
+    alerts.monitor_alerts(spark, sf0001, as_of=now + timedelta(minutes=10), log_path=log)
+    assert spark.read.parquet(log).count() == saved
