@@ -117,12 +117,13 @@ class Codec:
 
 
 def _codecs(docs: DataFrame, ranks: dict[bytes, int]) -> Callable[[], Codec]:
-    shared, built = docs.sparkSession.sparkContext.broadcast(ranks), []
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     def codec() -> Codec:
-        if not built:
-            built.append(Codec(shared.value))
-        return built[0]
+        own = shared.value
+        if "codec" not in own:  # a worker keeps its copy, and so what it has encoded, for its next tasks
+            own["codec"] = Codec(own["ranks"])
+        return own["codec"]
 
     return codec
 

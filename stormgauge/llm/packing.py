@@ -93,18 +93,21 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, keep_ids: bool =
     piece's ``ids``. A null or empty text is the end mark alone; rows with a null or repeated id are
     packed like any other. Sequences have ``length`` ids, or a power of two at the end of a task.
     """
-    model = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    model = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        coder = Tokenizer.from_str(model.value)
-        # A thousand words at a time: an encoding takes far more memory than its ids.
-        tokens = encoder(by_words, lambda keys: [
-            e.ids for i in range(0, len(keys), 1000)
-            for e in coder.encode_batch_fast([k.decode() for k in keys[i:i + 1000]], add_special_tokens=False)])
+        own = model.value
+        if "tokens" not in own:  # a worker keeps its copy, and so what it has encoded, for its next tasks
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+            coder = Tokenizer.from_str(own["tokenizer"])
+            # A thousand words at a time: an encoding takes far more memory than its ids.
+            own["tokens"] = encoder(by_words, lambda keys: [
+                e.ids for i in range(0, len(keys), 1000)
+                for e in coder.encode_batch_fast([k.decode() for k in keys[i:i + 1000]], add_special_tokens=False)])
+        tokens = own["tokens"]
         packer = Packer(length, TaskContext.get().partitionId() << 36)
         names = ["doc_id", "ids", "doc_tokens", "start", "length"]
 
