@@ -96,7 +96,7 @@ class Codec:
 
         split, encode = regex.compile(PATTERN), backtracking(ranks)
         self.columns = encoder(by_spaces, lambda keys: [
-            [i for part in split.findall(k.decode()) for i in encode(part.encode())] for k in keys])
+            np.array([i for part in split.findall(k.decode()) for i in encode(part.encode())], np.uint32).tobytes() for k in keys])
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token

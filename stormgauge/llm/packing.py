@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgauge.llm.subwords import by_words, encoder
+from stormgauge.llm.subwords import by_runs, encoder
 from stormgauge.llm.tables import read
 
 LENGTH = 2048
@@ -85,10 +85,36 @@ class Packer:
         return out + (self._lay(own) if own else [])
 
 
+def _encode(coder) -> Callable[[list[bytes]], list[bytes]]:
+    """A function that gives the ids of each of many stretches of text.
+
+    An input costs the tokenizer more than its ids. So words of letters alone go in a hundred at a time,
+    and are parted again after the ids that end a word. Anything else is an input of its own.
+    """
+    suffix, vocabulary = coder.model.end_of_word_suffix, coder.get_vocab()
+    last = np.zeros(max(vocabulary.values()) + 1, bool)
+    last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    ids = lambda texts: [np.array(e.ids, np.uint32).tobytes() for e in coder.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def some(texts: list[str]) -> list[bytes]:
+        joined = ids([" ".join(texts)])[0]
+        ends = (4 * np.flatnonzero(last[np.frombuffer(joined, np.uint32)]) + 4).tolist()
+        return [joined[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(texts) else ids(texts)
+
+    def encode(keys: list[bytes]) -> list[bytes]:
+        texts = [k.decode() for k in keys]
+        plain, rest = [t for t in texts if t.isalpha()], [t for t in texts if not t.isalpha()]
+        found = iter([x for i in range(0, len(plain), 100) for x in some(plain[i:i + 100])])
+        others = iter([x for i in range(0, len(rest), 1000) for x in ids(rest[i:i + 1000])])
+        return [next(found if t.isalpha() else others) for t in texts]
+
+    return encode
+
+
 def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, keep_ids: bool = True) -> DataFrame:
     """One row per piece of a document (``doc_id``, ``text``) in a sequence of at most ``length`` ids.
 
-    ``tokenizer`` is the content of a tokenizers file whose tokens never span white space. Columns:
+    ``tokenizer`` is the content of a tokenizers file that drops white space and parts words from other characters. Columns:
     ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset`` and, with ``keep_ids``, the
     piece's ``ids``. A null or empty text is the end mark alone; rows with a null or repeated id are
     packed like any other. Sequences have ``length`` ids, or a power of two at the end of a task.
@@ -102,11 +128,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, keep_ids: bool =
         own = model.value
         if "tokens" not in own:  # a worker keeps its copy, and so what it has encoded, for its next tasks
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-            coder = Tokenizer.from_str(own["tokenizer"])
-            # A thousand words at a time: an encoding takes far more memory than its ids.
-            own["tokens"] = encoder(by_words, lambda keys: [
-                e.ids for i in range(0, len(keys), 1000)
-                for e in coder.encode_batch_fast([k.decode() for k in keys[i:i + 1000]], add_special_tokens=False)])
+            own["tokens"] = encoder(by_runs, _encode(Tokenizer.from_str(own["tokenizer"])))
         tokens = own["tokens"]
         packer = Packer(length, TaskContext.get().partitionId() << 36)
         names = ["doc_id", "ids", "doc_tokens", "start", "length"]

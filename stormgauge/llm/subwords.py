@@ -24,10 +24,16 @@ def take(pool: np.ndarray, start: np.ndarray, length: np.ndarray, pick: np.ndarr
     return pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[pick] - ends + size, size)]
 
 
-def by_words(text: Text) -> tuple[np.ndarray, np.ndarray]:
-    """Borders for tokenizers that drop white space: the words."""
+def by_runs(text: Text) -> tuple[np.ndarray, np.ndarray]:
+    """Borders for tokenizers that drop white space and part letters from other characters: the words, cut
+    between an ASCII letter and another ASCII character. An apostrophe can join letters, and a bar belongs to
+    the names of special tokens, so there is no cut beside them."""
     w = words(text)
-    return w.start, w.end
+    letter = ((text.data | 32) >= 97) & ((text.data | 32) <= 122)
+    other = (text.data > 32) & (text.data < 128) & ~letter & (text.data != ord("'")) & (text.data != ord("|"))
+    cut = np.flatnonzero((letter[:-1] & other[1:]) | (other[:-1] & letter[1:])) + 1
+    cut = cut[~np.isin(cut, w.start, assume_unique=True)] if len(cut) else cut
+    return np.sort(np.concatenate([w.start, cut])), np.sort(np.concatenate([w.end, cut]))
 
 
 def by_spaces(text: Text) -> tuple[np.ndarray, np.ndarray]:
@@ -42,9 +48,9 @@ def by_spaces(text: Text) -> tuple[np.ndarray, np.ndarray]:
     return edges[:-1], edges[1:]
 
 
-def encoder(borders: Callable[[Text], tuple], encode: Callable[[list[bytes]], list]) -> Callable[[pa.Array], Iterator]:
+def encoder(borders: Callable[[Text], tuple], encode: Callable[[list[bytes]], list[bytes]]) -> Callable[[pa.Array], Iterator]:
     """A function of a text column that yields, slice by slice, all tokens and each text's border
-    among them. ``encode`` gives lists of ids for a list of distinct stretches."""
+    among them. ``encode`` gives the ids, as unsigned 32-bit numbers, of each of many stretches."""
     memo: dict[bytes, bytes] = {}
 
     def column(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -56,7 +62,7 @@ def encoder(borders: Callable[[Text], tuple], encode: Callable[[list[bytes]], li
             if len(memo) > MEMO:
                 memo.clear()
             new = [k for k in keys if k not in memo]
-            memo.update((k, np.array(ids, np.uint32).tobytes()) for k, ids in zip(new, encode(new)))
+            memo.update(zip(new, encode(new)))
             found = [memo[k] for k in keys]
             size = np.array([len(x) // 4 for x in found], np.int64)
             pool = np.frombuffer(b"".join(found), np.uint32)
