@@ -171,6 +171,9 @@ def evaluate_hourly(obs: DataFrame, start, end, window_hours: int = 24,
     """
     k = max(horizons)
     t_start, t_end = _ts(start), _ts(end)
+    span = F.make_dt_interval(hours=F.lit(window_hours))
+    # No evaluation sees a reading outside these bounds, which the scan can prune by.
+    obs = obs.filter(F.col("captured_at").between(t_start - span, t_end))
     positioned = series.with_positions(obs, with_total=True)
     expanded, w = series.blocked(positioned, k)
     cell = F.struct(F.col("captured_at").alias("t"), rain0().alias("r"))
@@ -184,7 +187,6 @@ def evaluate_hourly(obs: DataFrame, start, end, window_hours: int = 24,
         frame_prev.alias("_frame_prev"), frame_self.alias("_frame_self"),
     )
     own = lagged.filter(~F.col(series.HALO))
-    span = F.make_dt_interval(hours=F.lit(window_hours))
     one_us = F.make_dt_interval(secs=F.lit(0.000001))
 
     def hours_between(lo: Column, hi: Column) -> Column:

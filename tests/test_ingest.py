@@ -2,7 +2,9 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from stormgauge.functions.text import html_text
 from stormgauge.plans import ingest as pi
 from tests import brute_ingest as bi
 from tests.oracle import _norm, data_dir
@@ -102,3 +104,12 @@ def test_ingest_pages(spark, case, tmp_path):
     got = pi.ingest_pages(spark, case["base"], target_path=target, out_dir=str(tmp_path / "p1"))
     assert _sorted(got.collect()) == _sorted(exp)
     assert pi.ingest_pages(spark, case["base"], target_path=target, out_dir=str(tmp_path / "p2")).count() == 0
+
+
+@pytest.mark.parametrize("fragment, text", [
+    ("S&atilde;o Paulo", "São Paulo"), ("1&minus;2", "1\u22122"), ("&#8211;5", "\u20135"), ("&#x2013;5", "\u20135"),
+    ("&amp;nbsp;", "&nbsp;"), ("&nbsp;7&nbsp;", "7"), ("a & b &unknown; &#xD800;", "a & b &unknown; \ufffd"),
+    ("&#128;", "\u20ac"), ("&#128514;", "\U0001f602"), ("23.4&deg;C<br>m&iacute;n", "23.4°C\nmín"), ("", ""), (None, None)])
+def test_html_text_decodes_entities(spark, fragment, text):
+    got = spark.createDataFrame([(fragment,)], "fragment string").select(html_text(F.col("fragment"))).first()[0]
+    assert got == text
