@@ -31,8 +31,10 @@ def by_runs(text: Text) -> tuple[np.ndarray, np.ndarray]:
     w = words(text)
     letter = ((text.data | 32) >= 97) & ((text.data | 32) <= 122)
     other = (text.data > 32) & (text.data < 128) & ~letter & (text.data != ord("'")) & (text.data != ord("|"))
-    cut = np.flatnonzero((letter[:-1] & other[1:]) | (other[:-1] & letter[1:])) + 1
-    cut = cut[~np.isin(cut, w.start, assume_unique=True)] if len(cut) else cut
+    cut = np.zeros(len(letter) + 1, bool)
+    cut[1:-1] = (letter[:-1] & other[1:]) | (other[:-1] & letter[1:])
+    cut[text.offsets] = False
+    cut = np.flatnonzero(cut)
     return np.sort(np.concatenate([w.start, cut])), np.sort(np.concatenate([w.end, cut]))
 
 
@@ -54,7 +56,7 @@ def encoder(borders: Callable[[Text], tuple], encode: Callable[[list[bytes]], li
     memo: dict[bytes, bytes] = {}
 
     def column(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for text in slices(texts, 1 << 20):
+        for text in slices(texts, 1 << 19):
             start, end = borders(text)
             kinds, first, pick = np.unique(span_hashes(text.data, start, end), return_index=True, return_inverse=True)
             raw = text.data.tobytes()
