@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormgauge.llm.tables import read
+from stormgauge.llm.tables import read, stored
 
 #: A rule holds for its host with all subdomains, and paths that begin like its own.
 RULES = {
@@ -102,7 +102,8 @@ def judged(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     examples = urls.filter("decided is not null").select("shape", (F.col("decided") == "allow").alias("good"))
     # Four fifths of the examples train the models, the others set the threshold.
     held = F.pmod(F.xxhash64("shape"), F.lit(5)) == 0
-    scores = _scores(urls, character_model(examples.filter(~held)))
+    # Stored, as they are used twice, and so that a join can split a URL that very many pages share.
+    scores = stored(_scores(urls, character_model(examples.filter(~held))), "url-scores")
     sides = {r.good: r for r in examples.filter(held).join(scores, "shape").groupBy("good").agg(
         F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
     limit = float("-inf")
