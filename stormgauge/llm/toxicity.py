@@ -130,8 +130,10 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATE
         return pa.array(rows, pa.binary())
 
     count.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    # The sample has a fixed size of a few hundred KB, so it goes to the texts and not they to it.
+    # The sample has a fixed size of a few hundred KB, so it goes to the texts and not they to it. Of rows
+    # that repeat an id one counts, so an id that very many rows share adds no more than any other.
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", *categories).agg(F.min("text").alias("text"))
             .select("doc_id", F.arrow_udf(count, "binary")("text").alias("words"), *categories).toArrow().sort_by("doc_id"))
     found = [np.frombuffer(x, np.uint64) for x in rows.column("words").to_pylist()]
     truth = np.array([rows.column(c).to_pylist() for c in categories], float).T.reshape(-1, len(categories))
