@@ -117,22 +117,29 @@ def latest_alert(alerts: DataFrame) -> DataFrame:
 
 
 def monitor_cycle(stations: DataFrame, obs: DataFrame, alerts: DataFrame, as_of,
-                  gap_seconds: int = REPEAT_GAP_SECONDS) -> DataFrame:
-    """One hourly alert cycle: the current threshold decision per station and whether it is saved.
+                  gap_seconds: int = REPEAT_GAP_SECONDS, model=None, policy: str = "ml_first") -> DataFrame:
+    """One hourly alert cycle: the current decision per station and whether it is saved.
 
     A decision is saved unless the station has no data, or its latest timed alert has the same level
-    and occurred less than ``gap_seconds`` before ``as_of``.
+    and occurred less than ``gap_seconds`` before ``as_of``.  With a fitted risk ``model`` the level is
+    the one that :func:`resolve_level` gives, and two columns are added: ``method``, ML where the level
+    is the model's and THRESHOLD elsewhere, and ``confidence``, the model's or 1.
     """
     now = _ts(as_of)
-    current = current_alert(stations, obs, as_of)
+    current = current_alert(stations, obs, as_of, model, policy)
     last = latest_alert(alerts)
     j = current.join(last, STATION, "left")
     recent_same = ((F.col("last_level") == F.col("level"))
                    & ((F.unix_micros(now.cast("timestamp")) - F.unix_micros(F.col("last_at").cast("timestamp")))
                       < F.lit(gap_seconds * 1_000_000)))
     saved = ~F.col("no_data") & ~F.coalesce(recent_same, F.lit(False))
+    source = []
+    if model is not None:
+        by_model = F.col("model_level") == F.col("level")
+        source = [F.when(by_model, "ML").otherwise("THRESHOLD").alias("method"),
+                  F.when(by_model, F.col("confidence")).otherwise(1.0).alias("confidence")]
     return j.select(STATION, "level", "precip_1h", "precip_4h", "precip_24h", "humidity", "temp",
-                    "observed_at", "no_data", saved.alias("saved"))
+                    "observed_at", "no_data", saved.alias("saved"), *source)
 
 
 def current_conditions(obs: DataFrame, as_of, shift_hours: int = -3) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stormgauge.functions.text import html_text
 from stormgauge.plans import ingest as pi
+from stormgauge.sources import pages as sources
 from tests import brute_ingest as bi
 from tests.oracle import _norm, data_dir
 
@@ -113,3 +114,20 @@ def test_ingest_pages(spark, case, tmp_path):
 def test_html_text_decodes_entities(spark, fragment, text):
     got = spark.createDataFrame([(fragment,)], "fragment string").select(html_text(F.col("fragment"))).first()[0]
     assert got == text
+
+
+def test_page_elements_end_at_their_own_closing_tag(spark):
+    # Pages made up for the test.
+    forecast = ('<div class="mb-3 tabela-prev sem-hover"><div>Hoje</div><table><tr class="centro-tabela">'
+                "<td>20°C<br>min</td><td>30°C</td><td>4m/s</td><td>60%</td><td>x</td><td>50%</td></tr></table></div>")
+    reading = "<table><tbody><tr><th>07</th><td>1.5</td></tr></tbody></table>"
+    pages = spark.createDataFrame([
+        (1, f'<div class="highcharts-data-table"><div><div></div>note</div>{reading}</div>{forecast}'),
+        (2, f'<div class="highcharts-data-table"></div>{reading}<div class="mb-3 tabela-prev sem-hover"></div>'
+            + forecast.split(">", 1)[1]),
+        (3, f'<DIV class="highcharts-data-table"><divider>{reading}'),
+        (4, ""), (5, None)], "run_id long, html string").select(
+            "run_id", F.lit(1).alias("station_id"), F.lit(None).cast("timestamp_ntz").alias("captured_at"), "html")
+    rows = sources.extract_reading_rows(pages).orderBy("run_id").collect()
+    assert [(r["run_id"], r["row_no"], r["cells"]) for r in rows] == [(1, 0, ["07", "1.5"]), (3, 0, ["07", "1.5"])]
+    assert [tuple(r)[0] for r in sources.extract_forecast(pages).collect()] == [1]

@@ -100,3 +100,29 @@ def test_current_alert_with_model(spark, base, trained):
         assert r["level"] == (r["model_level"] or r["threshold_level"])
         assert r["diverges"] == (r["model_level"] is not None and r["model_level"] != r["threshold_level"])
         assert (r["model_level"] is None) == r["no_data"]
+
+
+def test_retraining_replaces_the_published_model(spark, base):
+    small = ml.ForestParams(num_trees=2, max_depth=3)
+    for _ in range(2):
+        trained_at = pm.train(spark, base, params=small, cv_folds=0)["metadata"]["trained_at"]
+        assert pm.load_or_train(spark, base, params=small)[1]["trained_at"] == trained_at
+
+
+def test_cross_validate(spark, base):
+    row = pm.cross_validate(spark, base, folds=3, params=ml.ForestParams(num_trees=3, max_depth=5)).first()
+    assert row["folds"] == len(row["fold_accuracy"]) == 3
+    assert row["mean_accuracy"] == pytest.approx(sum(row["fold_accuracy"]) / 3) and 0.5 < row["mean_accuracy"] <= 1
+
+
+def test_monitor_logs_what_the_model_decides(spark, base, trained, tmp_path):
+    from stormgauge.plans import alerts
+    model = PipelineModel.load(trained["path"] + "/model")
+    made = alerts.monitor_alerts(spark, base, out_dir=str(tmp_path / "out"), log_path=str(tmp_path / "log"), model=model)
+    saved = {r["station_id"]: r for r in made.filter("saved").collect()}
+    logged = spark.read.parquet(str(tmp_path / "log")).collect()
+    assert logged and {r["station_id"] for r in logged} == set(saved)
+    for r in logged:
+        own = saved[r["station_id"]]
+        assert (r["method"], r["level"]) == ("ML", own["level"])
+        assert float(r["confidence"]) == pytest.approx(own["confidence"], abs=0.0051)
