@@ -1,8 +1,11 @@
-"""Removing passages that stand in more than one place of a corpus, by windows of three lines.
+"""Removing passages that stand in more than one place of a corpus, by windows of a few lines.
 
-Every three consecutive lines of a document form a window. Of windows with the same words, the first,
-by document id and position, stays; the lines that later ones cover are removed together. A line ends
-at a line break or at the end of a sentence, so long paragraphs are compared in parts as well.
+Three or more consecutive lines with ten words or more form a window. Of windows with the same words,
+the first, by document id and position, stays; what later ones cover is removed together.
+
+Line breaks and ends of sentences cut a text into lines, and long lines are cut into parts of up to eight
+words, at places that depend on the words nearby only. So the same words are cut alike wherever they
+stand, and any 50 words hold a whole window, also inside a single sentence.
 """
 
 from __future__ import annotations
@@ -14,49 +17,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgauge.llm.tables import free_name, read
+from stormgauge.llm.tables import free_name, read, stored
 from stormgauge.llm.words import BASE, Text, Words, mix, slices, words
 
 LINES = 3
-#: Windows of fewer words are left alone: they are idiom, not passages.
+#: Fewer words are idiom, not a passage. Windows over short lines take in more lines to have as many.
 MIN_WORDS = 10
+#: The most words in a part of a line. With 8, the cuts inside any 50 words enclose a whole window.
+PART = 8
+
+
+def _cuts(w: Words, line: np.ndarray) -> np.ndarray:
+    """Which words have the smallest hash of any :data:`PART` consecutive words of their line."""
+    if len(w.hash) < PART:
+        return np.zeros(len(w.hash), bool)
+    least = w.hash
+    for step in (1, 2, 4):
+        least = np.minimum(least[:-step], least[step:])
+    most = np.pad(np.where(line[:len(least)] == line[PART - 1:], least, np.uint64(0)), PART - 1)
+    for step in (1, 2, 4):
+        most = np.maximum(most[:-step], most[step:])
+    return most == w.hash
 
 
-def lines(text: Text) -> tuple[np.ndarray, np.ndarray, Words]:
-    """First byte of each line that has a word, its first word's number, and all words."""
+def parts(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray, Words]:
+    """First byte of each part of a line, its first word's number and its line's, and all words."""
     data, offsets = text
     w = words(text)
     if not len(w.start):
-        return w.start, w.start, w
+        return w.start, w.start, w.start, w
     stop = np.isin(data[w.end - 1], np.frombuffer(b".!?", np.uint8))
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
     new = np.append(True, stop[:-1] | (w.text[1:] != w.text[:-1]) | (breaks[w.start[1:]] > breaks[w.end[:-1]]))
-    first = np.flatnonzero(new)
-    return w.start[first], first, w
+    line = np.cumsum(new)
+    first = np.flatnonzero(new | _cuts(w, line))
+    return w.start[first], first, line[first], w
 
 
 def repeat_windows(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number and first line (from 0 in its text) of each window. A text of fewer lines has
-    one window of all of them."""
-    _, first, w = lines(text)
+    """Hash, text number and place of each window. A place is 16 times the first part (from 0 in its
+    text) plus the number of parts. A text of fewer than three parts has one window of all of them."""
+    _, first, _, w = parts(text)
     if not len(first):
         return np.zeros(0, np.uint64), first, first
     owner = w.text[first]
-    powers = np.full(len(w.hash), BASE, np.uint64)
-    powers[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w.hash * np.multiply.accumulate(powers))])
-    back = np.full(len(w.hash), pow(BASE, -1, 1 << 64), np.uint64)
-    back[0] = 1
-    back = np.multiply.accumulate(back)
     edge = np.append(first, len(w.hash))
-    begins = np.searchsorted(owner, owner)  # the first line of each line's text
+    begins = np.searchsorted(owner, owner)  # the first part of each part's text
     ends = np.searchsorted(owner, owner, "right")
     at = np.arange(len(first))
-    last = np.minimum(at + LINES, ends)
-    whole = (at + LINES <= ends) | (at == begins)
-    a, b = edge[at], edge[last]
-    use = whole & (b - a >= MIN_WORDS)
-    return mix((sums[b] - sums[a]) * back[a])[use], owner[use], (at - begins)[use]
+    # The shortest window from each part on, and the shortest up to each part, where that's another one:
+    # together they reach both ends of a passage.
+    after = np.maximum(at + LINES, np.searchsorted(edge, edge[at] + MIN_WORDS))
+    before = np.minimum(at + 1 - LINES, np.searchsorted(edge, edge[at + 1] - MIN_WORDS, "right") - 1)
+    short = (at == begins) & (ends - begins < LINES) & (edge[ends] - edge[begins] >= MIN_WORDS)
+    forward, back = after <= ends, before >= begins
+    back[back] = after[before[back]] != at[back] + 1
+    a = np.concatenate([at[forward], before[back], at[short]])
+    b = np.concatenate([after[forward], at[back] + 1, ends[short]])
+
+    powers = np.full(len(w.hash), BASE, np.uint64)
+    powers[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w.hash * np.multiply.accumulate(powers))])
+    inverse = np.full(len(w.hash), pow(BASE, -1, 1 << 64), np.uint64)
+    inverse[0] = 1
+    inverse = np.multiply.accumulate(inverse)
+    return mix((sums[edge[b]] - sums[edge[a]]) * inverse[edge[a]]), owner[a], (a - begins[a]) * 16 + b - a
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -64,38 +89,71 @@ def _windows(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids, at = batch.column(0).to_numpy(), 0
             for text in slices(batch.column(1)):
-                h, owner, line = repeat_windows(text)
-                yield pa.record_batch({"hash": pa.array(h.view(np.int64)), "id": pa.array(ids[at + owner]), "line": pa.array(line, pa.int32())})
+                h, owner, place = repeat_windows(text)
+                yield pa.record_batch({"hash": pa.array(h.view(np.int64)), "id": pa.array(ids[at + owner]), "place": pa.array(place, pa.int64())})
                 at += len(text.offsets) - 1
 
-    return docs.mapInArrow(run, "hash bigint, id bigint, line int")
-
-
-def _cut(text: Text, covered: np.ndarray) -> bytes:
-    """A slice of one text, without the covered lines."""
-    start = lines(text)[0]
-    edge = np.append(start, len(text.data))
-    keep = np.ones(len(text.data), bool)
-    for i in covered:
-        keep[edge[i]:edge[i + 1]] = False
-    return text.data[keep].tobytes()
+    return docs.mapInArrow(run, "hash bigint, id bigint, place bigint")
+
+
+def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For a range of sorted windows: those with the same words as the one before, and, as ``edge``, the
+    first and the last one, as their words may go on in the next range."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.stack([batch.column(i).to_numpy() for i in range(3)])
+        before = np.concatenate([rows[:, :1] if last is None else last, rows[:, :-1]], 1)
+        # A row equal in all is the same window of a document that is there twice.
+        again = (rows[0] == before[0]) & (rows != before).any(0)
+        yield _rows(rows[:, again], False)
+        if last is None:
+            yield _rows(rows[:, :1], True)
+        last = rows[:, -1:]
+    if last is not None:
+        yield _rows(last, True)
+
+
+def _rows(rows: np.ndarray, edge: bool) -> pa.RecordBatch:
+    return pa.record_batch({"hash": pa.array(rows[0]), "id": pa.array(rows[1]), "place": pa.array(rows[2]),
+                            "edge": pa.array(np.full(rows.shape[1], edge))})
+
+
+def _repeats(docs: DataFrame) -> DataFrame:
+    """``id, place`` of all windows but the first of those with the same words. Windows are sorted over all
+    tasks, so each is shuffled once and a very common one is split between tasks."""
+    order = ["hash", "id", "place"]
+    found = stored(_windows(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInArrow(_later, "hash bigint, id bigint, place bigint, edge boolean"), "repeats")
+    edges = found.filter("edge")
+    first = edges.groupBy("hash").agg(F.min(F.struct("id", "place")).alias("first"))
+    across = edges.join(first, "hash").filter("id != first.id or place != first.place")
+    return found.filter("not edge").select("id", "place").union(across.select("id", "place"))
+
+
+def _cut(text: Text, places: np.ndarray) -> tuple[bytes, int]:
+    """A slice of one text without the windows at ``places``, and how many lines lost words."""
+    start, _, line, _ = parts(text)
+    depth = np.zeros(len(start) + 1, np.int64)
+    np.add.at(depth, np.minimum(places >> 4, len(start)), 1)
+    np.add.at(depth, np.minimum((places >> 4) + (places & 15), len(start)), -1)
+    covered = np.cumsum(depth)[:-1] > 0
+    keep = np.repeat(np.append(True, ~covered), np.diff(np.concatenate([[0], start, [len(text.data)]])))
+    return text.data[keep].tobytes(), len(np.unique(line[covered]))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated passages cut from ``text``, and a last column, the
-    number of lines removed (``lines_removed``, by :func:`free_name`).
+    number of lines that lost words (``lines_removed``, by :func:`free_name`).
 
     A text loses nothing else; one that consists of repeats becomes empty. Null texts stay null. Rows
     without an id take no part and stay as they are; rows that repeat an id are the same document, and
     each keeps what is first in it.
     """
     known = docs.filter("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    found = _windows(known)
-    first = (found.groupBy("hash").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("times"))
-             .filter("times > 1").select("hash", "first"))
-    later = found.join(first, "hash").filter("id != first.id or line != first.line")
     name, key = free_name(docs, "lines_removed"), free_name(docs, "id_of_lines")
-    places = later.groupBy(F.col("id").alias(key)).agg(F.collect_set("line").alias(name))
+    places = _repeats(known).groupBy(F.col("id").alias(key)).agg(F.collect_set("place").alias(name))
 
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
         rows = []
@@ -103,11 +161,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             if not own.is_valid or not texts[i].is_valid:
                 rows.append({"text": texts[i].as_py(), "lines": 0})
                 continue
-            text = next(slices(texts.slice(i, 1)))
-            count = len(lines(text)[0])
-            covered = np.unique((np.array(own.as_py())[:, None] + np.arange(LINES)).ravel())
-            covered = covered[covered < count]
-            rows.append({"text": _cut(text, covered).decode().rstrip(), "lines": len(covered)})
+            left, count = _cut(next(slices(texts.slice(i, 1))), np.array(own.as_py()))
+            rows.append({"text": left.decode().rstrip(), "lines": count})
         return pa.array(rows, pa.struct({"text": pa.string(), "lines": pa.int64()}))
 
     cut.__annotations__ = {"texts": pa.Array, "places": pa.Array, "return": pa.Array}
@@ -128,5 +183,5 @@ def fresh_documents(docs: DataFrame) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's text without repeated passages, and how many lines it lost."""
+    """Every document's text without repeated passages, and how many lines lost words."""
     return without_repeats(read(spark, base_dir, "documents").select("doc_id", "text"))

@@ -68,6 +68,23 @@ def test_later_passages_go(spark):
     assert got == {1: (rows[0][1], 0), 2: ("Own words two.\nA last line.", 3), 3: ("", 3), 4: (None, 0), None: (passage, 0)}
 
 
+def test_long_passages_go_wherever_they_begin(spark):
+    def own(seed, n):
+        return " ".join(f"w{random.Random(f'{seed} {i}').randrange(10**6)}" for i in range(n))
+
+    rows = []
+    for i in range(0, 200, 2):  # inside one sentence, between different words
+        rows += [(i, f"{own(f'a{i}', 9)} {own(i, 50)} {own(f'b{i}', 9)}"), (i + 1, f"{own(f'c{i}', 12)} {own(i, 50)} {own(f'd{i}', 7)}")]
+    short = "\n".join(own("short", 60).split())  # a word a line
+    rows += [(200, f"Begin.\n{short}\nEnd."), (201, f"Another begin.\n{short}\nAnother end.")]
+    got = {r.doc_id: r.text for r in line_repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(0, 200, 2):
+        left = got[i + 1].split()
+        assert got[i] == rows[i][1] and len(left) <= 78 - 20
+        assert left[:12] == rows[i + 1][1].split()[:12] and left[-7:] == rows[i + 1][1].split()[-7:]
+    assert got[200] == rows[200][1] and got[201] == "Another begin.\nAnother end."
+
+
 def test_quality_measures(docs):
     for r in quality.verdicts(docs).select("doc_id", "text", "_quality.*").collect():
         w = WORD.findall(r.text or "")
