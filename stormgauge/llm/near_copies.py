@@ -158,8 +158,8 @@ def _connect(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _candidate_links(percent: int):
     """For rows sorted by element and size: links that connect, within each element's rows, all pairs
-    that pass the filters on size and histogram. Long runs are worked off in pieces that overlap in
-    one row and are linked as they stand, which only makes clusters larger, never loses a link."""
+    that pass the filters on size and histogram. Of a run too long to hold, all rows are linked as they
+    stand, also those read later, which only makes clusters larger, never loses a link."""
     piece = 4096
 
     def link(element, group, size, low, high):
@@ -185,7 +185,7 @@ def _candidate_links(percent: int):
         return group[far], group[label[far]]
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
+        rest, chained = None, False  # chained: the first row stands for earlier ones of its element
         for batch in _and_end(batches):
             if batch is not None:
                 new = np.stack([batch.column(i).to_numpy() for i in range(5)])
@@ -196,9 +196,14 @@ def _candidate_links(percent: int):
             joined = []
             if last == 0 and rest.shape[1] > piece:  # one element fills all that was read
                 last = rest.shape[1] - 1
-                joined = [(rest[1, :last], rest[1, 1:])]
+                joined, chained = [(rest[1, :last], rest[1, 1:])], True
+            elif last:
+                joined = [link(*rest[:, :last])]
+                if chained:
+                    run = rest[1, :int(np.searchsorted(rest[0], rest[0, 0], "right"))]
+                    joined.append((run[:-1], run[1:]))
+                    chained = False
             if last:
-                joined.append(link(*rest[:, :last]))
                 a, b = (np.concatenate(x) for x in zip(*joined))
                 yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
                 rest = rest[:, last:]

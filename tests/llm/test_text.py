@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stormgauge.llm import (byte_pairs, chats, licences, line_repeats, near_copies, neighbours, packing, quality,
@@ -54,6 +55,19 @@ def test_components_equal_brute_force(docs, n, percent):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_a_very_common_n_gram_links_all_its_texts():
+    r = np.random.default_rng(1)
+    n, batch = 15_000, 10_000
+    wide = r.integers(-2**63, 2**63 - 1, (2, n + 2))
+    wide[:, n - 1] = wide[:, 5]  # near copies, far apart
+    element = np.array([7] * n + [8] * 2)
+    rows = [element, np.arange(n + 2), np.full(n + 2, 100), *wide]
+    batches = [pa.record_batch([pa.array(x[i:i + batch]) for x in rows], list("egnlh")) for i in range(0, n + 2, batch)]
+    links = pa.Table.from_batches(near_copies._candidate_links(80)(iter(batches)))
+    label = near_copies._connect(n + 2, links["a"].to_numpy(), links["b"].to_numpy())
+    assert label[n - 1] == label[5] and label[n] == n and label[n + 1] == n + 1
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = near_copies.one_of_each(docs)
     ids = sorted(r.doc_id for r in kept.collect() if r.doc_id is not None)
