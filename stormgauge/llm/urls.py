@@ -95,7 +95,7 @@ def judged(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     decided = reduce(lambda rest, x: F.when(F.col("rule") == x[0], x[1]).otherwise(rest), rules.items(), F.lit(None).cast("string"))
-    known = "abcdefghijklmnopqrstuvwxyz./-_"
+    known = "abcdefghijklmnopqrstuvwxyz./_-"  # the hyphen last, or it makes a range
     shape = F.regexp_replace(F.regexp_replace(ascii_lower(F.concat("host", "path")), "[0-9]", "0"), f"[^0{known}]", "~")
     urls = (urls.withColumn("rule", _rule(F.col("host"), F.col("path"), rules)).withColumn("decided", decided)
             .withColumn("shape", F.concat(F.lit("^^"), shape, F.lit("^"))))

@@ -172,6 +172,13 @@ def test_url_rules_and_parts(spark):
                    7: ("a.com", "", None), 8: ("other.org", "/a", None)}
 
 
+def test_every_character_of_a_url_counts(spark):
+    rows = [(i, f"https://{prose(i, 2).replace(' ', '')}.{'com' if i % 2 else 'net/fr'}/a!b") for i in range(100)]
+    rows += [(100 + i, f"https://x.org/a{c}b") for i, c in enumerate("!:;=@[-")]
+    got = {r.page_id: r.score for r in urls.judged(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert len({got[100 + i] for i in range(6)}) == 1 and got[106] != got[100]
+
+
 def test_licence_places(spark):
     rows = [(1, "CC-BY cc by, ccby. All Rights Reserved"), (2, None), (3, "x Released under the MIT License."), (4, "the mit license of someone")]
     got = {r.doc_id: tuple(r)[1:7] for r in licences.scanned(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
