@@ -103,3 +103,24 @@ def windows(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         h = h * np.uint64(BASE) + w.hash[k:len(w.hash) - n + 1 + k]
     at = np.flatnonzero(w.text[:len(h)] == w.text[n - 1:])
     return mix(h[at]), at
+
+
+def plain(text: Text) -> Text:
+    """The slice with blanks for everything but letters, digits and non-ASCII characters, A-Z as a-z."""
+    data = lower(text.data)
+    kept = (data >= 128) | ((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57))
+    return Text(np.where(kept, data, np.uint8(32)), text.offsets)
+
+
+class Stretches:
+    """Hashes of any stretches of a sequence of hashes, each found from two running sums."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self.back = (np.full(len(values) + 1, x, np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
+        powers[0] = self.back[0] = 1
+        self.back = np.multiply.accumulate(self.back)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * np.multiply.accumulate(powers)[:-1], out=self.sums[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.back[start])
