@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,8 @@ from stormgauge.llm.words import Stretches, mix
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: Windows that a worker remembers, none of more than so many ids; when they are more, it starts afresh.
-MEMO, WIDEST = 300_000, 32
-#: Characters that are tokenized together.
+MEMO, WIDEST = 100_000, 32
+#: Bytes of text that are aligned together.
 SOME = 1 << 18
 
 
@@ -70,72 +71,76 @@ def piece_side(content: bytes) -> Side:
     return Side(lambda texts: [np.array(x, np.int64) for x in coder.encode(texts, num_threads=1)], tokens)
 
 
-def _groups(a: list[int], b: list[int], ends: tuple[list[int], list[int]]) -> tuple[bytes, list[int], list[int]]:
-    """One window's groups as text, and the last id of each on both sides."""
-    text, last, i, j = [], ([], []), 0, 0
-    for end in sorted(set(ends[0]) & set(ends[1])):
-        x, y = ends[0].index(end, i) + 1, ends[1].index(end, j) + 1
-        text.append(",".join(map(str, a[i:x])) + "|" + ",".join(map(str, b[j:y])) + ";")
-        last[0].append(a[x - 1])
-        last[1].append(b[y - 1])
-        i, j = x, y
-    return "".join(text).encode(), *last
-
-
 class Aligner:
     """Aligns texts by two tokenizers. A worker keeps one, and so what it remembers, for its next tasks."""
 
     def __init__(self, a: Side, b: Side):
         self.sides, self.memo = (a, b), {}
-
-    def _window(self, a: np.ndarray, b: np.ndarray) -> tuple[bytes, bytes]:
-        """The groups of a window as text, and its links as 64-bit numbers: the first id times 2**32,
-        plus the second."""
-        key = a.tobytes(), b.tobytes()
-        found = self.memo.get(key)
-        if not found:
-            ends = tuple(np.cumsum(s.size[x]).tolist() for s, x in zip(self.sides, (a, b)))
-            text, *last = _groups(a.tolist(), b.tolist(), ends)
-            found = text, (np.array(last[0], np.int64) << 32 | np.array(last[1], np.int64)).tobytes()
-            if len(a) + len(b) <= WIDEST:
-                if len(self.memo) >= MEMO:
-                    self.memo.clear()
-                self.memo[key] = found
-        return found
-
-    def __call__(self, texts: list[str]) -> list[tuple[int, int, bytes, np.ndarray]]:
-        """Per text the number of tokens on both sides, the groups and the links. Nothing where a text
-        is empty or a side's tokens don't spell it, as with characters that a tokenizer replaces."""
+        # Each id as a decimal number with what can follow it: more of its side, the other side, the next group.
+        self.ids = max(len(a.size), len(b.size))
+        written = [b"%d%c" % (i, c) for c in b",|;" for i in range(self.ids)]
+        size = np.array([len(x) for x in written], np.int64)
+        self.written = np.frombuffer(b"".join(written), np.uint8), np.cumsum(size) - size, size
+
+    def _tokens(self, texts: list[str]) -> tuple[list[bytes], list[list[np.ndarray]]]:
+        """Each text's bytes, after a space, and ids on both sides. Nothing where a text is empty or a
+        side's tokens don't spell it, as with characters that a tokenizer replaces."""
         raw = [b" " + t.encode() if t else b"" for t in texts]
         ids = [[x if t else x[:0] for t, x in zip(raw, s.encode(texts))] for s in self.sides]
         for k, own in enumerate(zip(raw, *ids)):
             if any(take(*s.table, x).tobytes() != own[0] for s, x in zip(self.sides, own[1:])):
                 raw[k], ids[0][k], ids[1][k] = b"", ids[0][k][:0], ids[1][k][:0]
+        return raw, ids
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        """Per text the number of tokens on both sides; then all groups as text with each one's border in
+        it, and all links, likewise."""
+        raw, ids = self._tokens(texts)
         edges = [np.cumsum([0, *map(len, side)]) for side in ids]
         a, b = (np.concatenate([*side, np.zeros(0, np.int64)]) for side in ids)
-        if not len(a):
-            return [(0, 0, b"", np.zeros(0, np.int64))] * len(texts)
-        data = np.frombuffer(b"".join(raw) + b" ", np.uint8)
         ends = [np.cumsum(s.size[x]) for s, x in zip(self.sides, (a, b))]
         shared, i, j = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        anchor = data[shared] == 32  # a text begins with a space, so its border is one too
-        cut = [np.concatenate([[0], x[anchor] + 1]) for x in (i, j)]
-        kind = mix(Stretches(mix(a.astype(np.uint64) + np.uint64(1)))(cut[0][:-1], cut[0][1:])
-                   + Stretches(mix(b.astype(np.uint64) + np.uint64(1 << 32)))(cut[1][:-1], cut[1][1:]) * np.uint64(3))
+        # A text begins with a space, so its border is an anchor too.
+        anchor = np.flatnonzero(np.frombuffer(b"".join(raw) + b" ", np.uint8)[shared] == 32)
+        group, cut_a, cut_b = (np.append(0, x[anchor] + 1) for x in (np.arange(len(shared)), i, j))
+        kind = (Stretches(mix(a.astype(np.uint64) + np.uint64(1)))(cut_a[:-1], cut_a[1:])
+                + Stretches(mix(b.astype(np.uint64) + np.uint64(1 << 32)))(cut_b[:-1], cut_b[1:]) * np.uint64(3))
         _, first, pick = np.unique(kind, return_index=True, return_inverse=True)
-        found = [self._window(a[cut[0][k]:cut[0][k + 1]], b[cut[1][k]:cut[1][k + 1]]) for k in first.tolist()]
-        windows = np.searchsorted(cut[0], edges[0])  # the first window of each text
+        id_a, id_b = a.astype(np.uint32).tobytes(), b.astype(np.uint32).tobytes()
+        keys = [(id_a[4 * p:4 * q], id_b[4 * r:4 * s]) for p, q, r, s in np.stack(
+            [cut_a[first], cut_a[first + 1], cut_b[first], cut_b[first + 1]], 1).tolist()]
+        new = np.array([k for k, key in enumerate(keys) if key not in self.memo], np.int64)
+        own = dict(zip([keys[k] for k in new.tolist()], self._align(a, b, i, j, group[first[new]], group[first[new] + 1])))
+        found = [own.get(key) or self.memo[key] for key in keys]
+        if len(self.memo) + len(own) > MEMO:
+            self.memo.clear()
+        self.memo.update((k, x) for k, x in own.items() if len(k[0]) + len(k[1]) <= 4 * WIDEST)
 
         def laid(part: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
             size = np.array([len(x[part]) for x in found], np.int64) // np.dtype(kind).itemsize
             pool = np.frombuffer(b"".join(x[part] for x in found), kind)
-            border = np.concatenate([[0], np.cumsum(size[pick])])[windows]
+            border = np.append(0, np.cumsum(size[pick]))[np.searchsorted(cut_a, edges[0])]
             return take(pool, np.cumsum(size) - size, size, pick), border
 
-        (text, at), (links, link) = laid(0, np.uint8), laid(1, np.int64)
-        text = text.tobytes()
-        return [(int(edges[0][k + 1] - edges[0][k]), int(edges[1][k + 1] - edges[1][k]), text[at[k]:max(at[k], at[k + 1] - 1)],
-                 links[link[k]:link[k + 1]]) for k in range(len(texts))]
+        return np.diff(edges[0]), np.diff(edges[1]), *laid(0, np.uint8), *laid(1, np.int64)
+
+    def _align(self, a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, low: np.ndarray, high: np.ndarray):
+        """For windows of the groups from ``low`` to ``high``: the groups as text, and the links as 64-bit
+        numbers, the first id times 2**32 plus the second. ``i`` and ``j`` are the groups' last tokens."""
+        after = [np.zeros(len(x), np.int64) for x in (a, b)]
+        after[0][i], after[1][j] = self.ids, 2 * self.ids
+        coded = np.concatenate([a + after[0], b + after[1]])
+        start = np.stack([np.append(0, i + 1)[:-1], len(a) + np.append(0, j + 1)[:-1]], 1).ravel()
+        length = np.stack([i + 1, len(a) + j + 1], 1).ravel() - start
+        pick = take(np.arange(len(i)), low, high - low, np.arange(len(low)))
+        coded = take(coded, start, length, np.stack([2 * pick, 2 * pick + 1], 1).ravel())
+        text = take(*self.written, coded).tobytes()
+        links = (a[i[pick]] << 32 | b[j[pick]]).tobytes()
+        tokens = np.append(0, np.cumsum(length[2 * pick] + length[2 * pick + 1]))
+        size = np.append(0, np.cumsum(self.written[2][coded]))[tokens]
+        edge = np.append(0, np.cumsum(high - low))
+        at, edge = size[edge].tolist(), (8 * edge).tolist()
+        return [(text[p:q], links[r:s]) for p, q, r, s in zip(at[:-1], at[1:], edge[:-1], edge[1:])]
 
 
 def aligned(docs: DataFrame, byte_file: str, piece_file: bytes) -> DataFrame:
@@ -148,34 +153,24 @@ def aligned(docs: DataFrame, byte_file: str, piece_file: bytes) -> DataFrame:
     repeated ids are aligned like any other.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"files": (byte_file, piece_file)})
-    kind = pa.struct({"n_a": pa.int64(), "n_b": pa.int64(), "groups": pa.string(), "links": pa.list_(pa.int64())})
-
-    def some(column: pa.Array) -> Iterator[list[str]]:
-        part, size = [], 0
-        for x in column:
-            part.append(x.as_py() or "")
-            size += len(part[-1])
-            if size >= SOME:
-                yield part
-                part, size = [], 0
-        yield part
-
-    def align(column: pa.Array) -> pa.Array:
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         if "aligner" not in own:
             own["aligner"] = Aligner(byte_side(own["files"][0]), piece_side(own["files"][1]))
-        parts = []
-        for texts in some(column):
-            n_a, n_b, groups, links = zip(*own["aligner"](texts)) if texts else ((),) * 4
-            border = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
-            parts.append(pa.StructArray.from_arrays([
-                pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.binary()).cast(pa.string()),
-                pa.ListArray.from_arrays(border, pa.array(np.concatenate([*links, np.zeros(0, np.int64)])))], fields=list(kind)))
-        return pa.concat_arrays(parts)
+        for batch in batches:
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+            # Some texts at a time, so that memory follows their size and not the batch's.
+            for rows in np.split(np.arange(len(size)), np.flatnonzero(np.diff(size // SOME)) + 1):
+                part = batch.slice(rows[0], len(rows)) if len(rows) else batch
+                n_a, n_b, text, at, links, link = own["aligner"]([x or "" for x in part.column(1).to_pylist()])
+                text = text.tobytes()
+                groups = [text[p:max(p, q - 1)].decode() for p, q in zip(at[:-1].tolist(), at[1:].tolist())]
+                yield pa.record_batch({"doc_id": part.column(0), "n_a": n_a, "n_b": n_b, "groups": pa.array(groups, pa.string()),
+                                       "links": pa.ListArray.from_arrays(pa.array(link, pa.int32()), pa.array(links))})
 
-    align.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    found = F.arrow_udf(align, "n_a bigint, n_b bigint, groups string, links array<bigint>")("text")
-    return docs.select("doc_id", found.alias("t")).select("doc_id", "t.*")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        align, "doc_id bigint, n_a bigint, n_b bigint, groups string, links array<bigint>")
 
 
 def link_counts(links: DataFrame) -> DataFrame:
@@ -199,7 +194,7 @@ def digests(docs: DataFrame, byte_file: str, piece_file: bytes) -> DataFrame:
     def weigh(links: pa.Array) -> pa.Array:
         link, n, best = table.value
         own = np.searchsorted(link, links.flatten().to_numpy())
-        edge = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(links).to_numpy(zero_copy_only=False))])
+        edge = np.concatenate([[0], np.cumsum(pc.list_value_length(links).to_numpy(zero_copy_only=False))])
         total = lambda x: pa.array(np.diff(np.concatenate([[0], np.cumsum(x[own], dtype=np.int64)])[edge]))
         return pa.StructArray.from_arrays([total(best), total(n)], names=["n_best", "count_sum"])
 
