@@ -171,12 +171,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return joined.withColumn("text", F.col(name).text).withColumn(name, F.col(name).lines).select(*docs.columns, name)
 
 
-def fresh_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without later occurrences of repeated passages. Documents of which nothing is left go;
-    ``n_chars``, where there is such a column, follows the text."""
+def fresh_documents(docs: DataFrame, least: int = 1) -> DataFrame:
+    """``docs`` without later occurrences of repeated passages. Documents that lost some and have fewer than
+    ``least`` words left go; ``n_chars``, where there is such a column, follows the text."""
     found = without_repeats(docs)
     removed = F.col(found.columns[-1])
-    kept = found.filter((removed == 0) | (F.length("text") > 0))
+    kept = found.filter((removed == 0) | (F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= least))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(removed > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return kept.select(*docs.columns)

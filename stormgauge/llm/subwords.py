@@ -13,8 +13,9 @@ import pyarrow as pa
 
 from stormgauge.llm.words import Text, is_blank, slices, span_hashes, words
 
-#: Distinct stretches that a worker remembers; when they are more, it starts afresh.
-MEMO = 300_000
+#: Distinct stretches that a worker remembers; when they are more, it starts afresh. Longer ones than
+#: ``LONGEST`` bytes seldom recur, as in a script without spaces, where a stretch is a whole sentence.
+MEMO, LONGEST = 300_000, 48
 
 
 def take(pool: np.ndarray, start: np.ndarray, length: np.ndarray, pick: np.ndarray) -> np.ndarray:
@@ -64,8 +65,9 @@ def encoder(borders: Callable[[Text], tuple], encode: Callable[[list[bytes]], li
             if len(memo) > MEMO:
                 memo.clear()
             new = [k for k in keys if k not in memo]
-            memo.update(zip(new, encode(new)))
-            found = [memo[k] for k in keys]
+            own = dict(zip(new, encode(new)))
+            found = [own[k] if k in own else memo[k] for k in keys]
+            memo.update((k, x) for k, x in own.items() if len(k) <= LONGEST)
             size = np.array([len(x) // 4 for x in found], np.int64)
             pool = np.frombuffer(b"".join(found), np.uint32)
             edge = np.concatenate([[0], np.cumsum(size[pick])])

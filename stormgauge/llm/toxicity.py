@@ -72,6 +72,11 @@ def predict(model: Model, docs: Bags, earlier: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
+def untrained(earlier: int) -> Model:
+    """A model for want of anything to learn from. It can't tell texts apart, so it must not reject any."""
+    return Model(np.zeros(0, np.uint64), np.zeros(0), np.zeros(earlier), -30.0)
+
+
 def fit(docs: Bags, earlier: np.ndarray, truth: np.ndarray, steps: int = 150) -> Model:
     """Logistic regression on the words whose share differs most surely between the two classes."""
     n, yes = len(truth), max(truth.sum(), 1)
@@ -85,6 +90,8 @@ def fit(docs: Bags, earlier: np.ndarray, truth: np.ndarray, steps: int = 150) ->
     surely[total < 5] = 0
     best = np.sort(np.argsort(-surely, kind="stable")[:FEATURES])
     best = best[surely[best] > 3]
+    if not len(best):
+        return untrained(earlier.shape[1])
     column = np.full(len(kinds), -1)
     column[best] = np.arange(len(best))
     column = column[index]
@@ -121,9 +128,11 @@ def fit_chain(docs: Bags, truth: np.ndarray, folds: int = FOLDS) -> list[Model]:
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES, sample: int = SAMPLE) -> list[Model]:
-    """Fit the chain on at most ``sample`` labelled documents. Labels with a null are left out. Without
-    any labelled document the models know no words and give every text a probability of 0.5 or less."""
-    chosen = (labels.select("doc_id", *categories).dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    """Fit the chain on at most ``sample`` labelled documents. Labels with a null are left out, and so are
+    those of other documents, however many. A category whose labelled documents, if there are any, don't
+    differ in their words gets a model that gives every text a probability of next to 0."""
+    known = labels.select("doc_id", *categories).dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def count(texts: pa.Array) -> pa.Array:
         rows = [b.hashes[i:j].tobytes() for t in slices(texts) for b in [bags(t)] for i, j in zip(b.edges[:-1], b.edges[1:])]
@@ -138,8 +147,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATE
     found = [np.frombuffer(x, np.uint64) for x in rows.column("words").to_pylist()]
     truth = np.array([rows.column(c).to_pylist() for c in categories], float).T.reshape(-1, len(categories))
     if not len(found):
-        none = np.zeros(0)
-        return [Model(none.astype(np.uint64), none, np.zeros(k), -1.0) for k in range(len(categories))]
+        return [untrained(k) for k in range(len(categories))]
     return fit_chain(Bags(np.concatenate(found), np.cumsum([0, *map(len, found)])), truth)
 
 
@@ -164,7 +172,8 @@ def scored(docs: DataFrame, models: list[Model], categories: tuple[str, ...] = C
 
 
 def civil_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that aren't toxic, by a chain trained on those of them that have labels."""
+    """The rows of ``docs`` that aren't toxic, by a chain trained on those of them that have labels. Where
+    labels teach nothing, as in an empty table, every row stays."""
     found = scored(docs, train(docs, labels))
     return found.filter(F.col(found.columns[-1]).toxic < THRESHOLD).select(*docs.columns)
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from stormgauge.llm import (byte_pairs, chats, licences, line_repeats, near_copies, neighbours, packing, quality,
-                            toxicity, urls)
+                            subwords, toxicity, urls)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t ", "one", "Ein Wort  mehr hier　und   da\n\n", "a" * 3000, "<|endoftext|> it's 123", "👍🏽 漢字"]
@@ -143,8 +143,33 @@ def test_toxicity_on_held_out_documents(spark):
     models = toxicity.train(table.select("doc_id", "text"), table.drop("text").filter("doc_id < 300"))
     held = toxicity.scored(table.filter("doc_id >= 300"), models).select("toxic", "toxicity.toxic").toDF("truth", "p").collect()
     assert np.mean([(r.p >= toxicity.THRESHOLD) == r.truth for r in held]) > 0.97
-    nothing = table.limit(0)
-    assert toxicity.civil_documents(table.select("doc_id", "text").limit(5), nothing).count() in (0, 5)
+
+
+def test_toxicity_needs_labels_of_the_documents_themselves(spark):
+    # Made-up words stand for insults.
+    rows = [(i, prose(i, 60) + (" zonk grumph" if i % 3 == 0 else ""), int(i % 5 > 0), int(i % 3 == 0)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    docs, labels = table.select("doc_id", "text"), table.drop("text")
+    others = spark.range(1000, 200_000).selectExpr("id as doc_id", "1 as quality", "int(id % 2) as toxic")
+    assert toxicity.civil_documents(docs, labels.union(others)).count() == 200
+    assert toxicity.civil_documents(docs, others).count() == 300
+    assert toxicity.civil_documents(docs, labels.limit(0)).count() == 300
+    assert toxicity.civil_documents(docs, labels.filter("doc_id < 7")).count() == 300
+
+
+def test_a_tokenizer_memo_forgets_long_stretches():
+    asked = []
+    coder = subwords.encoder(subwords.by_spaces, lambda keys: asked.extend(keys) or [b"\0\0\0\0"] * len(keys))
+    for _ in range(2):
+        list(coder(pa.array(["short " + "漢字" * 1000])))
+    assert sorted(len(k) for k in asked) == [5, 6001, 6001]
+
+
+def test_what_little_is_left_of_a_document_goes(spark):
+    passage = "First line of the shared passage here.\nSecond line with more words.\nThird line ends the passage now."
+    docs = spark.createDataFrame([(1, passage), (2, f"Own words.\n{passage}"), (3, f"{prose(1, 60)}\n{passage}"), (4, "few")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in line_repeats.fresh_documents(docs, 50).collect()) == [1, 3, 4]
+    assert sorted(r.doc_id for r in line_repeats.fresh_documents(docs).collect()) == [1, 2, 3, 4]
 
 
 def test_neighbours_reach_the_recall(spark):
