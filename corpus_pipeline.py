@@ -23,8 +23,9 @@ def civil(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def fresh(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without passages that stand in an earlier one."""
-    return line_repeats.fresh_documents(docs)
+    """Documents without passages that stand in an earlier one. What is left of a document must be as
+    long as the quality rules ask; else scraps of near copies would live on."""
+    return line_repeats.fresh_documents(docs, quality.MIN_WORDS)
 
 
 def distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
