@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stormgauge.functions import times
 from stormgauge.functions.levels import level_of_rank, rank_of_level, threshold_rank
-from stormgauge.operators import series
+from stormgauge.operators import dedupe, series
 from stormgauge.operators.series import SUM_TYPE, rain0
 from stormgauge.scale import DEFAULT_HUMIDITY, DEFAULT_TEMP, HORIZONS, REPEAT_GAP_SECONDS
 
@@ -120,14 +120,15 @@ def monitor_cycle(stations: DataFrame, obs: DataFrame, alerts: DataFrame, as_of,
                   gap_seconds: int = REPEAT_GAP_SECONDS, model=None, policy: str = "ml_first") -> DataFrame:
     """One hourly alert cycle: the current decision per station and whether it is saved.
 
-    A decision is saved unless the station has no data, or its latest timed alert has the same level
-    and occurred less than ``gap_seconds`` before ``as_of``.  With a fitted risk ``model`` the level is
-    the one that :func:`resolve_level` gives, and two columns are added: ``method``, ML where the level
-    is the model's and THRESHOLD elsewhere, and ``confidence``, the model's or 1.
+    A decision is saved unless the station has no data, or its latest alert up to ``as_of`` has the
+    same level and occurred less than ``gap_seconds`` before; later alerts play no part, so a cycle can be
+    replayed.  With a fitted risk ``model`` the level is the one that :func:`resolve_level` gives, and
+    ``threshold_level``, ``model_level``, ``diverges`` and two more columns are added: ``method``, ML
+    where the level is the model's and THRESHOLD elsewhere, and ``confidence``, the model's or 1.
     """
     now = _ts(as_of)
     current = current_alert(stations, obs, as_of, model, policy)
-    last = latest_alert(alerts)
+    last = latest_alert(alerts.filter(F.col("occurred_at") <= now))
     j = current.join(last, STATION, "left")
     recent_same = ((F.col("last_level") == F.col("level"))
                    & ((F.unix_micros(now.cast("timestamp")) - F.unix_micros(F.col("last_at").cast("timestamp")))
@@ -136,7 +137,8 @@ def monitor_cycle(stations: DataFrame, obs: DataFrame, alerts: DataFrame, as_of,
     source = []
     if model is not None:
         by_model = F.col("model_level") == F.col("level")
-        source = [F.when(by_model, "ML").otherwise("THRESHOLD").alias("method"),
+        source = ["threshold_level", "model_level", "diverges",
+                  F.when(by_model, "ML").otherwise("THRESHOLD").alias("method"),
                   F.when(by_model, F.col("confidence")).otherwise(1.0).alias("confidence")]
     return j.select(STATION, "level", "precip_1h", "precip_4h", "precip_24h", "humidity", "temp",
                     "observed_at", "no_data", saved.alias("saved"), *source)
@@ -325,3 +327,23 @@ def level_transitions(decisions: DataFrame) -> DataFrame:
     return marked.filter(F.col("from_level").isNotNull() & (F.col("from_level") != F.col("threshold_level"))).select(
         "id", STATION, "captured_at", "from_level", F.col("threshold_level").alias("to_level"),
         "precip_1h", "precip_4h", "precip_24h")
+
+
+def verify_alert_log(obs: DataFrame, alerts: DataFrame, grace_hours: int = 2) -> DataFrame:
+    """The station-hours at which the logged level was not the one that the rain up to then warranted:
+    ``missed`` where it was lower, ``false_alarm`` where it was higher.
+
+    A logged level stands until another is logged, and an alert may follow its hour by less than
+    ``grace_hours``.  Alerts without a time or with an unknown level count as not logged, and station-hours
+    before a station's first alert are not judged.
+    """
+    totals = series.accumulate_rainfall_hours(dedupe.counted_hours(obs))
+    rank = threshold_rank("precip_1h", "precip_4h", "precip_24h")
+    logged = alerts.filter(rank_of_level(F.col("level")).isNotNull())
+    due = F.col("observed_at") + F.make_dt_interval(hours=F.lit(grace_hours))
+    found = series.latest_before(totals.withColumn("_rank", rank), due, logged, F.col("occurred_at"), F.struct("id", "level"))
+    given = rank_of_level(F.col("latest.level"))
+    return found.filter(given != F.col("_rank")).select(
+        STATION, "observed_at", "precip_1h", "precip_4h", "precip_24h", level_of_rank(F.col("_rank")).alias("warranted_level"),
+        F.col("latest.level").alias("logged_level"), F.col("latest.id").alias("alert_id"),
+        F.when(given < F.col("_rank"), "missed").otherwise("false_alarm").alias("verdict"))

@@ -5,15 +5,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormgauge.operators import series
 from stormgauge.scale import REPEAT_GAP_SECONDS
+from stormgauge.session import stored_step
 
 STATION = "station_id"
 OBS_KEY = ("station_id", "observed_at")
 ID_BLOCK = 1 << 20
+# Days of one station's decisions that a task holds at once.
+BLOCK_DAYS = 28
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("id",)) -> DataFrame:
@@ -38,6 +43,13 @@ def dedupe_observations(obs: DataFrame, keys: Sequence[str] = OBS_KEY) -> DataFr
     return first_per_key(keyed, keys).unionByName(obs.filter(null_key))
 
 
+def counted_hours(obs: DataFrame, hours_behind: int = 3) -> DataFrame:
+    """The observations that hindsight counts: each station-hour once, by its smallest id, without rows
+    observed less than ``hours_behind`` before their capture in UTC, which carry the next day's date."""
+    latest = F.col("captured_at") - F.make_dt_interval(hours=F.lit(hours_behind))
+    return first_per_key(obs.filter(F.col("observed_at") <= latest), OBS_KEY)
+
+
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str] = OBS_KEY,
                      order: Sequence[str] = ("id",)) -> DataFrame:
     """The batch rows to insert: those whose key is not in ``target`` and that come first for their
@@ -79,64 +91,96 @@ def purge_duplicate_alerts(alerts: DataFrame, gap_seconds: int = REPEAT_GAP_SECO
 
 
 def suppress_repeats(decisions: DataFrame, gap_seconds: int = REPEAT_GAP_SECONDS,
-                     time_col: str = "captured_at") -> DataFrame:
+                     time_col: str = "captured_at", block_days: int = BLOCK_DAYS) -> DataFrame:
     """Decide which decisions are saved: per station in ``(time, id)`` order a decision is kept if it
     is the first, if its level differs from the last kept one, or if ``gap_seconds`` have passed
     since the last kept one.
 
     A level change is always kept, and so is any decision ``gap_seconds`` or more after its
-    predecessor (the last kept one is no later than the predecessor).  Those decisions cut each
-    station's series into independent segments of equal level and sub-gap spacing.  A segment's
-    first decision is kept and the rest follow the greedy rule, folded over the segment's times in
-    order with ``aggregate``.  Positions and segment starts come from bounded windows
-    (:mod:`series`), so only a segment, never a whole station, is gathered in one task.
+    predecessor (the last kept one is no later than the predecessor).  These start a chain: each kept
+    decision leads to the first one of the same spell that comes ``gap_seconds`` later.  Chains are
+    followed within blocks of ``block_days``; where they enter the next block is found for all blocks
+    at once by joins that double their reach.  So a spell of any length is spread over its blocks.
     """
-    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    gap = gap_seconds * 1_000_000
     # Decisions built by the series operators already carry their positions.
     positioned = decisions if series.POS in decisions.columns else series.with_positions(
         decisions, order=(time_col, "id"))
     decisions = decisions.drop(series.POS)
-    expanded, w = series.blocked(positioned, 1, following=1)
-    prev_level, prev_t = F.lag("level").over(w), F.lag(time_col).over(w)
-    next_level, next_t = F.lead("level").over(w), F.lead(time_col).over(w)
-    t, lv = F.col(time_col), F.col("level")
-    start = prev_t.isNull() | ~F.coalesce(prev_level.eqNullSafe(lv), F.lit(False)) | (t >= prev_t + gap)
-    next_start = next_t.isNull() | ~F.coalesce(next_level.eqNullSafe(lv), F.lit(False)) | (next_t >= t + gap)
-    marked = series.own_rows(expanded.withColumn("_start", start).withColumn("_alone", start & next_start))
-    # A decision that starts its segment and is followed by another start is kept on its own;
-    # only the few multi-decision segments are gathered and folded.
-    alone = marked.filter(F.col("_alone")).drop("_alone", "_start", series.POS)
-    multi = _segment_starts(marked.filter(~F.col("_alone")).drop("_alone"))
-    cols = [c for c in decisions.columns]
-    folded = (multi.groupBy(STATION, "_seg")
-              .agg(F.sort_array(F.collect_list(F.struct(series.POS, time_col, *[c for c in cols if c not in (
-                  STATION, time_col)])))
-                   .alias("_rows")))
-    init = F.struct(F.lit(None).cast("timestamp_ntz").alias("last"),
-                    F.array().cast("array<long>").alias("kept"))
-
-    def step(acc, x):
-        take = acc["last"].isNull() | (x[time_col] >= acc["last"] + gap)
-        return F.when(take, F.struct(x[time_col].alias("last"),
-                                     F.array_append(acc["kept"], x[series.POS]).alias("kept"))).otherwise(acc)
-
-    kept = folded.select(STATION, "_rows", F.aggregate("_rows", init, step)["kept"].alias("_kept"))
-    chosen = kept.select(STATION, F.explode(F.filter("_rows", lambda r: F.array_contains(
-        F.col("_kept"), r[series.POS]))).alias("_r"))
-    from_multi = chosen.select(STATION, *[F.col(f"_r.{c}").alias(c) for c in cols if c != STATION])
-    return alone.select(*cols).unionByName(from_multi.select(*cols))
-
-
-def _segment_starts(marked: DataFrame) -> DataFrame:
-    """Label each row with ``_seg``, the position of the latest segment start at or before it: a
-    prefix maximum computed within position blocks, carried across blocks through a per-block table."""
-    blk = F.floor((F.col(series.POS) - 1) / F.lit(series.BLOCK_ROWS)).cast("long")
-    tagged = marked.withColumn("_b", blk)
-    start_pos = F.when(F.col("_start"), F.col(series.POS))
-    w = Window.partitionBy(STATION, "_b").orderBy(series.POS).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.withColumn("_ls", F.max(start_pos).over(w))
-    per_block = tagged.groupBy(STATION, "_b").agg(F.max(start_pos).alias("_bs"))
-    cw = Window.partitionBy(STATION).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(STATION, "_b", F.max("_bs").over(cw).alias("_carry"))
-    j = local.join(carry, [STATION, "_b"])
-    return j.withColumn("_seg", F.coalesce(F.col("_ls"), F.col("_carry"))).drop("_b", "_ls", "_carry")
+    at = F.unix_micros(F.col(time_col).cast("timestamp"))
+    expanded, w = series.blocked(positioned.withColumn("_at", at), 1, following=1)
+    apart = lambda level, t: t.isNull() | ~level.eqNullSafe(F.col("level")) | (F.abs(F.col("_at") - t) >= gap)
+    marked = series.own_rows(expanded.withColumns({
+        "_start": apart(F.lag("level").over(w), F.lag("_at").over(w)),
+        "_last": apart(F.lead("level").over(w), F.lead("_at").over(w))}))
+    # A decision that is a spell of its own is kept; only longer spells have chains to follow.
+    alone = marked.filter(F.col("_start") & F.col("_last")).select(*decisions.columns)
+    spells = marked.filter(~(F.col("_start") & F.col("_last"))).drop("_last")
+
+    size = block_days * 24 * 3600 * 1_000_000
+    block = F.floor(F.col("_at") / size)
+    # Decisions of one spell are less than a gap apart, so a link spans less than two.
+    early = F.pmod(F.col("_at"), F.lit(size)) < 2 * gap
+    spells = spells.withColumn("_early", early).withColumn("_block", F.explode(
+        F.when(early, F.array(block, block - 1)).otherwise(F.array(block)))).withColumn("_after", F.col("_block") != block)
+    slim = spells.select(STATION, "_block", series.POS, "_at", "_start", "_early", "_after")
+    entries = stored_step(slim.groupBy(STATION, "_block").applyInPandas(
+        _block_exits(gap), f"{STATION} long, {series.POS} long, leads_to long, starts boolean"), "suppress_repeats")
+    reached = _reached(entries).withColumn("_entry", F.lit(True))
+    rows = spells.join(reached, [STATION, series.POS], "left").withColumn("_entry", F.col("_start") | F.col("_entry").isNotNull())
+    kept = rows.groupBy(STATION, "_block").applyInPandas(_kept_in_block(gap, decisions.columns), decisions.schema)
+    return alone.unionByName(kept)
+
+
+def _links(rows, gap: int):
+    """For one block's decisions in order, each one's next link; itself where a chain ends or leaves."""
+    at, spell = rows["_at"].to_numpy(), np.cumsum(rows["_start"].to_numpy())
+    here = np.arange(len(at))
+    then = np.minimum(np.searchsorted(at, at + gap), len(at) - 1)
+    linked = (at[then] >= at + gap) & (spell[then] == spell) & ~rows["_after"].to_numpy()
+    return np.where(linked, then, here)
+
+
+def _block_exits(gap: int):
+    """Where the chains from a block's possible entries enter the next block."""
+    def exits(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(series.POS, ignore_index=True)
+        end = _links(rows, gap)
+        while (further := end[end]).tobytes() != end.tobytes():
+            end = further
+        after, pos = rows["_after"].to_numpy(), rows[series.POS].to_numpy()
+        leads_to = pd.array(pos[end], "Int64")
+        leads_to[~after[end]] = pd.NA
+        found = pd.DataFrame({STATION: rows[STATION], series.POS: pos, "leads_to": leads_to, "starts": rows["_start"]})
+        return found[~after & (rows["_early"] | rows["_start"]).to_numpy() & found["leads_to"].notna().to_numpy()]
+
+    return exits
+
+
+def _reached(entries: DataFrame) -> DataFrame:
+    """The entries that chains pass, by following one link, then two, four, and so on."""
+    reached = entries.filter("starts").select(STATION, series.POS)
+    links = entries.select(STATION, series.POS, "leads_to")
+    while not links.isEmpty():
+        onward = reached.join(links, [STATION, series.POS]).select(STATION, F.col("leads_to").alias(series.POS))
+        reached = stored_step(reached.union(onward).distinct(), "suppress_repeats")
+        further = links.select(STATION, F.col(series.POS).alias("leads_to"), F.col("leads_to").alias("further"))
+        links = stored_step(links.join(further, [STATION, "leads_to"]).select(
+            STATION, series.POS, F.col("further").alias("leads_to")), "suppress_repeats")
+    return reached
+
+
+def _kept_in_block(gap: int, columns: Sequence[str]):
+    """A block's decisions on the chains from its entries."""
+    def kept(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(series.POS, ignore_index=True)
+        after = rows["_after"].to_numpy()
+        then, on = _links(rows, gap), np.zeros(len(rows), bool)
+        now = np.flatnonzero(rows["_entry"].to_numpy() & ~after)
+        while len(now):
+            on[now] = True
+            now = then[now]
+            now = np.unique(now[~on[now] & ~after[now]])
+        return rows.loc[on, list(columns)]
+
+    return kept

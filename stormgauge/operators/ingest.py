@@ -30,18 +30,21 @@ UTC_OFFSET_HOURS = -3
 HOUR_LABEL = r"^[+-]?[0-9]+$"
 
 
-def folded_cells(cells: Column) -> Column:
-    return F.transform(cells, fold_cell)
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` with added ``columns`` that later filters and projections share.  The optimizer would write
+    an expression into each step that uses it, but it leaves a generator's output alone."""
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
 
 
-def lead_cells(cells: Column, n: int = 5) -> list[Column]:
-    """The first ``n`` cells folded one by one.  Plain expressions (no lambda), so they are
-    compiled into the stage and shared between the checks that use them."""
-    return [fold_cell(F.get(cells, i)) for i in range(n)]
+def folded_cells(cells: Column) -> Column:
+    return F.transform(cells, fold_cell)
 
 
 def with_lead_cells(df: DataFrame) -> DataFrame:
-    return df.select("*", *[c.alias(f"_c{i}") for i, c in enumerate(lead_cells(F.col("cells")))])
+    """``df`` with the first five cells folded one by one (``_c0`` to ``_c4``).  Plain expressions (no
+    lambda), so they are compiled into the stage."""
+    return computed_once(df, {f"_c{i}": fold_cell(F.get(F.col("cells"), i)) for i in range(5)})
 
 
 def _shape_ok() -> Column:
@@ -58,8 +61,9 @@ def _lead_drop(df: DataFrame) -> DataFrame:
 def clean_reading_rows(raw: DataFrame) -> DataFrame:
     """Raw rows with folded cells, kept when they have five non-empty leading cells; NULL cell
     arrays are dropped.  Repeated raw rows stay repeated.  Folding keeps the number of cells."""
-    kept = with_lead_cells(raw).filter(_shape_ok())
-    return _lead_drop(kept.withColumn("cells", folded_cells(F.col("cells"))))
+    folded = computed_once(raw, {"_folded": folded_cells(F.col("cells"))})
+    whole = (F.size("_folded") >= 5) & ~F.exists(F.slice("_folded", 1, 5), lambda c: c == "")
+    return folded.filter(whole).withColumn("cells", F.col("_folded")).drop("_folded")
 
 
 def hour_label(label: Column) -> Column:
@@ -139,8 +143,8 @@ def coerce_measures(joined: DataFrame, texts: list[str] | None = None, lenient:
     if "_fc_ok" not in joined.columns:
         joined = joined.select("*", *[parse_measure(F.col(n)).alias(f"_fc_{n}") for n in FORECAST_FIELDS])
     vals = measure_values(reading)
-    parsed = joined.select("run_id", "row_no", "station_id", "captured_at", "observed_at",
-                           *[vals[m].alias(m) for m in MEASURES])
+    parsed = computed_once(joined.drop(*READING_MEASURES, *FORECAST_FIELDS), {m: vals[m] for m in MEASURES}).select(
+        "run_id", "row_no", "station_id", "captured_at", "observed_at", *MEASURES)
     return parsed if lenient else parsed.filter(_all_parsed({m: F.col(m) for m in MEASURES}))
 
 
@@ -253,3 +257,26 @@ def in_span_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     and the two bounds let the scan of a long history skip most of its files."""
     first, last = rows.agg(F.min("observed_at"), F.max("observed_at")).first()
     return keys.filter(F.col("observed_at").between(F.lit(first), F.lit(last)))
+
+
+REASONS = ["null_cells", "short_row", "empty_cell", "bad_hour", "no_forecast", "bad_number"]
+
+
+def run_quality(evaluated: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per collection run and station, from rows as :func:`evaluate_rows` gives them: when it was captured,
+    the rows read, those rejected by each reason, the station-hours that it was first to bring, beside
+    those already ``stored``, and its other usable rows.  The last eight columns add up to the rows read.
+
+    Of the rows of one station-hour just one adds it, so it's enough to know the first run that has it;
+    rows needn't be marked.
+    """
+    usable = evaluated.filter(F.col("reason").isNull())
+    first = usable.groupBy(*OBS_KEY).agg(F.min("run_id").alias("run_id"))
+    new = (first.join(in_span_of(first, stored).select(*OBS_KEY), list(OBS_KEY), "left_anti")
+           .groupBy("run_id", "station_id").agg(F.count("*").alias("hours_inserted")))
+    runs = evaluated.groupBy("run_id", "station_id").agg(
+        F.min("captured_at").alias("captured_at"), F.count("*").alias("rows_read"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS], F.count_if(F.col("reason").isNull()).alias("_usable"))
+    added = F.coalesce("hours_inserted", F.lit(0))
+    return runs.join(new, ["run_id", "station_id"], "left").select(
+        "run_id", "station_id", "captured_at", "rows_read", *REASONS, added.alias("hours_inserted"), (F.col("_usable") - added).alias("rows_known"))

@@ -134,3 +134,20 @@ def storm_events(obs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.sum("precip").cast("decimal(15,2)").alias("total_precip"),
         F.max("precip").alias("peak_precip")).drop("_seg")
+
+
+def daily_station_record(obs: DataFrame) -> DataFrame:
+    """Per station and local day: hours covered, rain, extremes of temperature and humidity, and how far
+    that day's first forecast was off.  Implausible and missing values are left out, and a column without
+    any value is NULL."""
+    from stormgauge.operators.dedupe import counted_hours
+    temp, humidity = F.when(F.col("temp").between(-20, 60), F.col("temp")), F.when(F.col("humidity").between(0, 100), F.col("humidity"))
+    rain = F.when(F.col("precip") >= 0, F.col("precip"))
+    first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("id", c)))[c]  # in id order
+    days = counted_hours(obs).groupBy("station_id", F.to_date("observed_at").alias("day")).agg(
+        F.count("*").alias("hours"), F.sum(rain).cast("decimal(15,2)").alias("rain_total"), F.max(rain).alias("rain_max"),
+        F.min(temp).alias("temp_low"), F.max(temp).alias("temp_high"), F.min(humidity).alias("humidity_low"),
+        *[first(c).alias(c) for c in ("temp_min", "temp_max", "humidity_min")])
+    errors = {"low_error": ("temp_min", "temp_low"), "high_error": ("temp_max", "temp_high"), "humidity_error": ("humidity_min", "humidity_low")}
+    return days.select("station_id", "day", "hours", "rain_total", "rain_max", "temp_low", "temp_high", "humidity_low",
+                       *[(F.col(a) - F.col(b)).cast("decimal(6,2)").alias(c) for c, (a, b) in errors.items()])

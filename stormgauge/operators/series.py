@@ -165,6 +165,28 @@ def accumulate_rainfall_hours(obs: DataFrame, horizons: Sequence[int] = HORIZONS
     return joined.select("id", STATION, "observed_at", *[f"precip_{n}h" for n in horizons])
 
 
+def latest_before(probes: DataFrame, at: Column, events: DataFrame, event_at: Column, value: Column,
+                  name: str = "latest", by: str = STATION, block_days: int = 28) -> DataFrame:
+    """``probes`` with ``name``: the ``value`` of the latest of ``events`` before time ``at``, however old;
+    of those at one time the largest value.  Without such an event it is NULL.
+
+    Both are merged in time order within blocks of ``block_days``, where each probe takes the last event
+    before it.  A probe before the first event of its block takes the last one of the blocks before, from
+    a table with a row per block.  No pairs are formed, and a busy station is spread over its blocks.
+    """
+    size = block_days * 24 * 3600 * 1_000_000
+    us = lambda t: F.unix_micros(t.cast("timestamp"))
+    asked = probes.select(F.col(by).alias("_by"), us(at).alias("_at"), F.lit(0).alias("_event"), F.struct(*probes.columns).alias("_row"))
+    told = events.select(F.col(by).alias("_by"), us(event_at).alias("_at"), F.lit(1).alias("_event"), value.alias("_value")).filter("_at is not null")
+    merged = asked.unionByName(told, allowMissingColumns=True).withColumn("_block", F.floor(F.col("_at") / size))
+    order = Window.partitionBy("_by", "_block").orderBy("_at", "_event", "_value").rowsBetween(Window.unboundedPreceding, 0)
+    own = merged.withColumn("_own", F.last("_value", True).over(order)).filter("_event = 0")
+    blocks = merged.groupBy("_by", "_block").agg(F.max(F.when(F.col("_event") == 1, F.struct("_at", "_value"))).alias("_final"))
+    earlier = Window.partitionBy("_by").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("_by", "_block", F.last("_final", True).over(earlier)["_value"].alias("_carried"))
+    return own.join(carried, ["_by", "_block"]).select("_row.*", F.coalesce("_own", "_carried").alias(name))
+
+
 def lookback(obs: DataFrame, as_of, days: float | None = None, hours: float | None = None,
              time_col: str = "captured_at") -> DataFrame:
     """Rows with ``as_of - period <= time_col <= as_of``.  The upper bound keeps replays from seeing

@@ -8,9 +8,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormgauge.operators import dedupe, quality, reports
+from stormgauge.operators import dedupe, network, quality, reports
 from stormgauge.plans import DEFAULT_AS_OF
-from stormgauge.plans.sql_parts import AS_OF
+from stormgauge.plans.sql_parts import AS_OF, COUNTED_HOURS_CTE
 from stormgauge.session import run_folder
 from stormgauge.sources import sinks
 from stormgauge.sources.tables import read_table
@@ -180,3 +180,50 @@ def storm_events(spark: SparkSession, base_dir: str) -> DataFrame:
     their start, end, length, total and peak rain - the storms an analyst reviews after an event."""
     (obs,) = _read(spark, base_dir, "observations")
     return reports.storm_events(obs)
+
+
+# Reference SQL for the daily climate record.
+DAILY_STATION_RECORD_SQL = f"""
+WITH {COUNTED_HOURS_CTE},
+d AS (
+  SELECT station_id, CAST(observed_at AS DATE) AS day, count(*) AS hours,
+    CAST(sum(precip) FILTER (WHERE precip >= 0) AS DECIMAL(15,2)) AS rain_total, max(precip) FILTER (WHERE precip >= 0) AS rain_max,
+    min(temp) FILTER (WHERE temp BETWEEN -20 AND 60) AS temp_low, max(temp) FILTER (WHERE temp BETWEEN -20 AND 60) AS temp_high,
+    min(humidity) FILTER (WHERE humidity BETWEEN 0 AND 100) AS humidity_low,
+    arg_min(temp_min, id) FILTER (WHERE temp_min IS NOT NULL) AS f_low, arg_min(temp_max, id) FILTER (WHERE temp_max IS NOT NULL) AS f_high,
+    arg_min(humidity_min, id) FILTER (WHERE humidity_min IS NOT NULL) AS f_humidity
+  FROM h GROUP BY ALL
+)
+SELECT station_id, day, hours, rain_total, rain_max, temp_low, temp_high, humidity_low,
+  CAST(f_low - temp_low AS DECIMAL(6,2)) AS low_error, CAST(f_high - temp_high AS DECIMAL(6,2)) AS high_error,
+  CAST(f_humidity - humidity_low AS DECIMAL(6,2)) AS humidity_error
+FROM d
+"""
+
+
+def daily_station_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily climate record of each station, with the error of that day's forecast."""
+    return reports.daily_station_record(read_table(spark, base_dir, "observations"))
+
+
+# Reference SQL for the network's wettest stations.
+STATION_RAIN_RANKING_SQL = f"""
+WITH o AS (SELECT * FROM observations QUALIFY row_number() OVER (PARTITION BY station_id, observed_at ORDER BY id) = 1),
+t AS (
+  SELECT station_id, sum(coalesce(precip, 0)) FILTER (WHERE captured_at >= {AS_OF} - INTERVAL 24 HOUR) AS rain_24h,
+    sum(coalesce(precip, 0)) AS rain_7d, count(*) FILTER (WHERE captured_at >= {AS_OF} - INTERVAL 24 HOUR) AS readings_24h
+  FROM o WHERE captured_at >= {AS_OF} - INTERVAL 7 DAY AND captured_at <= {AS_OF} GROUP BY station_id
+)
+SELECT station_id, code, name, region, CAST(rain_24h AS DECIMAL(15,2)) AS rain_24h,
+  CASE WHEN rain_24h IS NOT NULL THEN CAST(rank() OVER (ORDER BY rain_24h DESC NULLS LAST) AS INTEGER) END AS rank_24h,
+  CAST(rain_7d AS DECIMAL(15,2)) AS rain_7d,
+  CASE WHEN rain_7d IS NOT NULL THEN CAST(rank() OVER (ORDER BY rain_7d DESC NULLS LAST) AS INTEGER) END AS rank_7d,
+  coalesce(readings_24h, 0) AS readings_24h
+FROM stations LEFT JOIN t USING (station_id)
+"""
+
+
+def station_rain_ranking(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Stations by their rain of the last day and week - what a duty officer scans first in a storm."""
+    stations, obs = read_table(spark, base_dir, "stations"), read_table(spark, base_dir, "observations")
+    return network.station_rain_ranking(stations, obs, as_of)

@@ -12,6 +12,11 @@ acc AS (
   FROM {source}
 )"""
 
+# The station-hours that hindsight counts, each once.
+COUNTED_HOURS_CTE = """
+h AS (SELECT * FROM observations WHERE observed_at <= captured_at - INTERVAL 3 HOUR
+      QUALIFY row_number() OVER (PARTITION BY station_id, observed_at ORDER BY id) = 1)"""
+
 
 def rank_1h(c: str) -> str:
     return f"(CASE WHEN {c} >= 100 THEN 5 WHEN {c} >= 70 THEN 4 WHEN {c} >= 50 THEN 3 WHEN {c} >= 35 THEN 2 ELSE 1 END)"

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,3 +49,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new output folder for one run of ``job``; never reused, so nothing is overwritten."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return os.path.join(shared_dir(spark), "stormgauge", job, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def stored_step(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table of ``job`` to a new run folder and read it back.  Steps that use it
+    several times compute it once, and lost executors cost no recomputation."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

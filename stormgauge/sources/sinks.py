@@ -28,6 +28,13 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     w.parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: steps that use it several times compute it once, and no
+    executor has to keep it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -64,6 +71,17 @@ def append_with_ids(spark: SparkSession, rows: DataFrame, table_path: str, order
     return spark.read.parquet(table_path).filter(F.col(col) > base)
 
 
+def append_epoch(rows: DataFrame, path: str, epoch: int, key: str) -> None:
+    """Append a micro-batch's rows to the Parquet table at ``path``, as its partition ``epoch``.  A
+    micro-batch that runs again after a failure adds only rows whose ``key`` isn't there yet, and looks
+    for them in its own partition alone."""
+    part = os.path.join(path, f"epoch={epoch}")
+    if table_exists(rows.sparkSession, part):
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(part)
+        rows = rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(part)
+
+
 def write_report(spark: SparkSession, path: str, report: dict) -> None:
     """Write a one-line JSON report of a job run next to its output, and log it."""
     import uuid

@@ -19,16 +19,13 @@ from stormgauge.streaming.ingest import start_ingest
 def start_collect_and_alert(spark: SparkSession, raw_path: str, forecasts: DataFrame, base_obs: DataFrame,
                             work_dir: str, files_per_trigger: int | None = None,
                             trigger_once: bool = False,
-                            existing_log: DataFrame | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both queries; returns (collection, alerting).  With ``trigger_once`` each processes
-    what is available and stops; run the collection first, then the alerting."""
+                            existing_log: DataFrame | None = None) -> list[StreamingQuery]:
+    """Start the queries; returns the collecting one, then those of :func:`start_alerts`.  With
+    ``trigger_once`` each processes what is available and stops, one after the other."""
     obs_path = os.path.join(work_dir, "observations")
     collect = start_ingest(spark, raw_path, forecasts, base_obs, obs_path,
                            os.path.join(work_dir, "checkpoints", "collect"),
                            files_per_trigger=files_per_trigger, trigger_once=trigger_once)
     if trigger_once:
         collect.awaitTermination()
-    alert = start_alerts(spark, obs_path, os.path.join(work_dir, "alerts"),
-                         os.path.join(work_dir, "checkpoints", "alert"),
-                         trigger_once=trigger_once, existing_log=existing_log)
-    return collect, alert
+    return [collect, *start_alerts(spark, obs_path, work_dir, trigger_once=trigger_once, existing_log=existing_log)]

@@ -131,3 +131,22 @@ def test_page_elements_end_at_their_own_closing_tag(spark):
     rows = sources.extract_reading_rows(pages).orderBy("run_id").collect()
     assert [(r["run_id"], r["row_no"], r["cells"]) for r in rows] == [(1, 0, ["07", "1.5"]), (3, 0, ["07", "1.5"])]
     assert [tuple(r)[0] for r in sources.extract_forecast(pages).collect()] == [1]
+
+
+def test_collection_run_quality(spark, case):
+    runs, stored = {}, set(case["keys"])
+    fcs = bi.first_forecasts(case["fcs"])
+    for r in sorted(case["raw"], key=lambda r: (r["run_id"], r["row_no"])):
+        key = (r["run_id"], r["station_id"])
+        reason, row = bi.evaluate_row(r, fcs.get((r["station_id"], r["run_id"])))
+        if not reason:
+            hour = (row["station_id"], row["observed_at"])
+            reason = "rows_known" if hour in stored else "hours_inserted"
+            stored.add(hour)
+        own = runs.setdefault(key, {"at": r["captured_at"], "rows_read": 0})
+        own["at"] = min(own["at"], r["captured_at"])
+        for c in ("rows_read", reason):
+            own[c] = own.get(c, 0) + 1
+    got = pi.collection_run_quality(spark, case["base"])
+    expected = [(*key, own["at"], *[own.get(c, 0) for c in got.columns[3:]]) for key, own in runs.items()]
+    assert _sorted(got.collect()) == _sorted(expected)

@@ -126,3 +126,27 @@ def test_monitor_logs_what_the_model_decides(spark, base, trained, tmp_path):
         own = saved[r["station_id"]]
         assert (r["method"], r["level"]) == ("ML", own["level"])
         assert float(r["confidence"]) == pytest.approx(own["confidence"], abs=0.0051)
+
+
+def test_the_model_grades_a_stream_alike_in_any_batches(spark, trained, tmp_path):
+    from stormgauge.sources.tables import read_table
+    from stormgauge.streaming import alerts as sa
+    model = PipelineModel.load(trained["path"] + "/model")
+    obs = read_table(spark, data_dir("sf0.001"), "observations")
+    landing, results = str(tmp_path / "landing"), []
+    edges = [0, *obs.approxQuantile("id", [0.3, 0.6], 0.0), 1 << 62]
+    for low, high in zip(edges, edges[1:]):
+        obs.filter((F.col("id") > low) & (F.col("id") <= high)).coalesce(1).write.mode("append").parquet(landing)
+    for name, files in (("steps", 1), ("once", None)):
+        out = str(tmp_path / name)
+        sa.start_alerts(spark, landing, out, files_per_trigger=files, trigger_once=True, model=model)[-1].awaitTermination()
+        results.append(sorted(tuple(r) for r in sa.read_decisions(spark, out).collect()))
+    assert results[0] == results[1] and len(results[0]) == obs.count()
+    found = sa.read_decisions(spark, out)
+    logged = spark.read.parquet(out + "/alerts")
+    assert logged.filter("method = 'ML'").count() == logged.count() == found.filter("saved").count()
+    assert spark.read.parquet(out + "/divergences").count() == found.filter("level != threshold_level").count()
+    # Where no reading is more than a day older, the features are those that the model was trained on.
+    scored = ml.score(model, ml.training_table(obs, dt.datetime(2026, 1, 1))).select("id", F.col("predicted_level").alias("own"))
+    same = found.join(scored, found.observation_id == scored.id).select(F.avg((F.col("own") == F.col("level")).cast("double"))).first()[0]
+    assert same > 0.99

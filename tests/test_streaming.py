@@ -5,10 +5,11 @@ import os
 from decimal import Decimal
 
 import duckdb
+import pandas as pd
 from pyspark.sql import functions as F
 
 from stormgauge.operators import ingest
-from stormgauge.scale import HORIZONS
+from stormgauge.scale import HORIZONS, LEVELS, LIMITS
 from stormgauge.sources.tables import read_table
 from stormgauge.streaming import alerts as sa
 from stormgauge.streaming import ingest as si
@@ -54,6 +55,10 @@ def test_stream_ingest_equals_batch_after_restart(spark, tmp_path):
     del first
 
 
+def level_of(*sums):
+    return next((name for name in reversed(LEVELS[1:]) if any(s >= limit for s, limit in zip(sums, LIMITS[name]))), LEVELS[0])
+
+
 def _brute_alerts(rows):
     """Kept evaluations by walking each station's readings in id order."""
     out, state = [], {}
@@ -67,7 +72,7 @@ def _brute_alerts(rows):
         window = [(wt, wr) for wt, wr in st["recent"] if wt >= t - dt.timedelta(hours=24)][-23:]
         frame = [wr for _, wr in window] + [rain]
         sums = [sum(frame[-n:], Decimal(0)) for n in HORIZONS]
-        level = sa.level_of(*sums)
+        level = level_of(*sums)
         k = st["kept"]
         if k is None or k[0] != level or t >= k[1] + dt.timedelta(hours=1):
             st["kept"] = (level, t)
@@ -84,15 +89,51 @@ def test_stream_alerts_equal_walk_after_restart(spark, tmp_path):
     landing = str(tmp_path / "landing")
     cut = obs.approxQuantile("id", [0.4], 0.0)[0]
     _land(obs.filter(F.col("id") <= cut), landing, "id", 2)
-    log, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
-    sa.start_alerts(spark, landing, log, ckpt, files_per_trigger=1, trigger_once=True).awaitTermination()
+    out = str(tmp_path / "out")
+    sa.start_alerts(spark, landing, out, files_per_trigger=1, trigger_once=True)[-1].awaitTermination()
     _land(obs.filter(F.col("id") > cut), landing, "id", 3)
-    sa.start_alerts(spark, landing, log, ckpt, files_per_trigger=1, trigger_once=True).awaitTermination()
-    got = sa.read_kept_alerts(spark, log)
+    sa.start_alerts(spark, landing, out, files_per_trigger=1, trigger_once=True)[-1].awaitTermination()
+    got = sa.read_kept_alerts(spark, out)
     con = duckdb.connect()
     rows = [dict(zip(["id", "station_id", "captured_at", "precip", "humidity", "temp"], r)) for r in con.execute(
         f"SELECT id, station_id, captured_at, precip, humidity, temp FROM '{os.path.join(base, 'observations.parquet')}'"
     ).fetchall()]
     assert _sorted(got.collect()) == _sorted(_brute_alerts(rows))
-    ids = [r["id"] for r in spark.read.parquet(log).select("id").collect()]
+    ids = [r["id"] for r in spark.read.parquet(os.path.join(out, "alerts")).select("id").collect()]
     assert len(ids) == len(set(ids))
+    late = sum(r["late"] for r in sa.late_readings(spark, out).collect())
+    assert late == len(rows) - sa.read_decisions(spark, out).count()
+
+
+class Idle:
+    """Stands in for a station's state, to fire its timeout at will."""
+
+    exists = hasTimedOut = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def setTimeoutDuration(self, ms):
+        pass
+
+
+def test_idle_stations_expire_without_changing_results():
+    hour = 3600 * sa.SECOND
+    # Rain, then a dry reading; after the timeout a late reading, a backlog within a day of the rain, and a later one.
+    readings = [(1, 10, 9000), (2, 11, 0), (3, 9, 5000), (4, 20, 100), (5, 21, None), (6, 35, 100), (7, 60, 0)]
+
+    def run(idle_after):
+        state, found = Idle(), []
+        for i, at, rain in readings:
+            row = {"id": i, "at": at * hour, "rain": rain or 0, **{c: 2000.0 + i for c in sa.MEASURES}}
+            found.append(next(sa.evaluate_station((7,), iter([pd.DataFrame([row])]), state)))
+            if i in idle_after:
+                state.hasTimedOut = True
+                assert list(sa.evaluate_station((7,), iter([]), state)) == []
+                state.hasTimedOut = False
+        return pd.concat(found, ignore_index=True), state.get
+
+    (plain, _), (expired, state) = run(()), run((2, 4, 7))
+    pd.testing.assert_frame_equal(plain, expired)
+    assert plain["late"].tolist() == [False, False, True, False, False, False, False]
+    assert plain["precip_24h"].tolist()[3:] == [9100, 9100, 200, 0] and state[0] == 60 * hour and 0 not in state[4]
