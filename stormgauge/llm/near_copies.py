@@ -318,8 +318,9 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = stored(_signatures(docs, n, percent), "near-copies")
-    groups = (signed.filter("n > 0 and doc_id is not null").groupBy("n", "digest")
-              .agg(F.min("doc_id").alias("group"), F.min(F.struct("doc_id", "low", "high", "bins", "prefix")).alias("s")))
+    # Stored, so that joins with it can split the copies of one text.
+    groups = stored(signed.filter("n > 0 and doc_id is not null").groupBy("n", "digest").agg(
+        F.min("doc_id").alias("group"), F.min(F.struct("doc_id", "low", "high", "bins", "prefix")).alias("s")), "near-copies")
     index = groups.select(F.explode("s.prefix").alias("element"), "group", "n", "s.low", "s.high")
     near = (index.repartition("element").sortWithinPartitions("element", "n", "group")
             .mapInArrow(_candidate_links(percent), "a bigint, b bigint").distinct())
