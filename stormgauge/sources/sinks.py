@@ -71,14 +71,14 @@ def append_with_ids(spark: SparkSession, rows: DataFrame, table_path: str, order
     return spark.read.parquet(table_path).filter(F.col(col) > base)
 
 
-def append_epoch(rows: DataFrame, path: str, epoch: int, key: str) -> None:
+def append_epoch(rows: DataFrame, path: str, epoch: int, key: str | list[str]) -> None:
     """Append a micro-batch's rows to the Parquet table at ``path``, as its partition ``epoch``.  A
     micro-batch that runs again after a failure adds only rows whose ``key`` isn't there yet, and looks
     for them in its own partition alone."""
     part = os.path.join(path, f"epoch={epoch}")
     if table_exists(rows.sparkSession, part):
         stored = rows.sparkSession.read.schema(rows.schema).parquet(part)
-        rows = rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
+        rows = rows.join(stored, key, "left_anti").select(*rows.columns)
     rows.write.mode("append").parquet(part)
 
 
