@@ -26,3 +26,9 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     path = run_folder(df.sparkSession, step)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark hand Python workers at most ``rows`` rows at a time, for the rest of the session. Texts are
+    long, and a batch is held several times over, by the executor and by the worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
