@@ -23,9 +23,9 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def _cells(edge: float) -> list[Column]:
+def globe_cells(edge: float, latitude: str = "latitude", longitude: str = "longitude") -> list[Column]:
     """The cube with sides of ``edge`` earth radii that a point on the globe lies in."""
-    lat, lon = F.radians("latitude"), F.radians("longitude")
+    lat, lon = F.radians(latitude), F.radians(longitude)
     place = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     return [F.floor(x / edge).cast("int") for x in place]
 
@@ -44,11 +44,11 @@ def nearest(points: DataFrame, others: DataFrame, first_km: float = 50.0) -> Dat
     found, edge = None, first_km / EARTH_KM
     while True:
         around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-        seeking = left.select("*", *[c.alias(a) for a, c in zip(axes, _cells(edge))])
+        seeking = left.select("*", *[c.alias(a) for a, c in zip(axes, globe_cells(edge))])
         for a in axes:
             seeking = seeking.withColumn("_step", F.explode(around)).withColumn(a, F.col(a) + F.col("_step")).drop("_step")
         held = others.select("near_id", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"),
-                             *[c.alias(a) for a, c in zip(axes, _cells(edge))])
+                             *[c.alias(a) for a, c in zip(axes, globe_cells(edge))])
         pairs = seeking.join(held, axes).select(STATION, F.struct(
             distance_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")).alias("distance_km"), "near_id").alias("near"))
         best = pairs.groupBy(STATION).agg(F.min("near").alias("near")).select(STATION, "near.near_id", "near.distance_km")

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormgauge.operators import dedupe, network, quality, reports
+from stormgauge.operators import dedupe, network, quality, reports, storms
 from stormgauge.plans import DEFAULT_AS_OF
 from stormgauge.plans.sql_parts import AS_OF, COUNTED_HOURS_CTE
 from stormgauge.session import run_folder
@@ -227,3 +227,26 @@ def station_rain_ranking(spark: SparkSession, base_dir: str, as_of: datetime = D
     """Stations by their rain of the last day and week - what a duty officer scans first in a storm."""
     stations, obs = read_table(spark, base_dir, "stations"), read_table(spark, base_dir, "observations")
     return network.station_rain_ranking(stations, obs, as_of)
+
+
+# Reference SQL for the storm catalogue: everything that links lead to from each heavy station-hour.
+REGIONAL_STORMS_SQL = f"""
+WITH RECURSIVE {COUNTED_HOURS_CTE},
+heavy AS (SELECT h.id, h.station_id, h.observed_at, h.precip, s.latitude AS lat, s.longitude AS lon
+          FROM h JOIN stations s USING (station_id) WHERE h.precip > 10),
+links AS (SELECT a.id AS a, b.id AS b FROM heavy a JOIN heavy b
+          ON b.observed_at BETWEEN a.observed_at - INTERVAL 1 HOUR AND a.observed_at + INTERVAL 1 HOUR
+          AND 2 * 6371 * asin(least(1, sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+              + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) <= 50),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+storm AS (SELECT a AS id, min(b) AS storm_id FROM reached GROUP BY a)
+SELECT storm_id, min(observed_at) AS started_at, max(observed_at) AS ended_at, count(DISTINCT station_id) AS stations,
+  count(*) AS station_hours, CAST(sum(precip) AS DECIMAL(15,2)) AS rain_total, max(precip) AS rain_max
+FROM heavy JOIN storm USING (id) GROUP BY storm_id
+"""
+
+
+def regional_storms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue of storms: heavy rain at neighbouring stations in neighbouring hours is one storm, with its
+    extent, duration and rain."""
+    return storms.regional_storms(*_read(spark, base_dir, "stations", "observations"))
