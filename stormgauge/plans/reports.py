@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormgauge.operators import dedupe, network, quality, reports, storms
+from stormgauge.operators import dedupe, gaps, network, quality, reports, storms
 from stormgauge.plans import DEFAULT_AS_OF
 from stormgauge.plans.sql_parts import AS_OF, COUNTED_HOURS_CTE
 from stormgauge.session import run_folder
@@ -250,3 +250,31 @@ def regional_storms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalogue of storms: heavy rain at neighbouring stations in neighbouring hours is one storm, with its
     extent, duration and rain."""
     return storms.regional_storms(*_read(spark, base_dir, "stations", "observations"))
+
+
+# Reference SQL for the complete rain series: every gap against all stations that measured its hour.
+FILL_RAIN_GAPS_SQL = """
+WITH o AS (SELECT station_id, date_trunc('hour', observed_at) AS hour, id, precip FROM observations
+           WHERE observed_at <= captured_at - INTERVAL 3 HOUR AND station_id IN (SELECT station_id FROM stations)),
+m AS (SELECT station_id, hour, CAST(arg_min(precip, id) AS DOUBLE) AS rain FROM o WHERE precip >= 0 GROUP BY ALL),
+g AS (SELECT station_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM o GROUP BY station_id),
+p AS (SELECT station_id, radians(latitude) AS lat, radians(longitude) AS lon FROM stations),
+d AS (SELECT a.station_id AS a, b.station_id AS b, 2 * 6371 * asin(least(1, sqrt(
+        sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) AS km FROM p a, p b),
+n AS (SELECT g.station_id, g.hour, m.rain, km FROM g ANTI JOIN m USING (station_id, hour) JOIN d ON a = g.station_id
+        JOIN m ON m.station_id = b AND m.hour = g.hour
+      QUALIFY row_number() OVER (PARTITION BY g.station_id, g.hour ORDER BY km, b) <= 4),
+e AS (SELECT station_id, hour, min(km) AS nearest_km, coalesce(avg(rain) FILTER (WHERE km = 0),
+        sum(rain / km ** 2) FILTER (WHERE km > 0) / sum(1 / km ** 2) FILTER (WHERE km > 0)) AS estimate FROM n GROUP BY ALL)
+SELECT station_id, hour, coalesce(rain, estimate) AS precip,
+  CASE WHEN rain IS NOT NULL THEN 'measured' WHEN estimate IS NOT NULL THEN 'estimated' ELSE 'missing' END AS source, nearest_km
+FROM g LEFT JOIN m USING (station_id, hour) LEFT JOIN e USING (station_id, hour)
+"""
+
+
+def fill_rain_gaps(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each station's complete hourly rain to a new folder and return it as written: hours that it
+    missed are estimated from its neighbours, so that a gap no longer passes for a dry hour."""
+    table = os.path.join(out_dir or run_folder(spark, "fill_rain_gaps"), "hourly_rain")
+    sinks.write_table(gaps.fill_rain_gaps(*_read(spark, base_dir, "stations", "observations")), table)
+    return spark.read.parquet(table)
