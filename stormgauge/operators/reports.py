@@ -113,7 +113,7 @@ def regional_risk_summary(stations: DataFrame, current: DataFrame) -> DataFrame:
                     level_of_rank(F.col("_top")).alias("worst_level"))
 
 
-def storm_events(obs: DataFrame) -> DataFrame:
+def storm_events(obs: DataFrame, block_rows: int = series.BLOCK_ROWS) -> DataFrame:
     """Rain spells per station: maximal runs of consecutive stored readings (in ``captured_at, id``
     order) with rain above 0 (NULL rain counts as dry), with first and last capture time, reading
     count, total and peak hourly rain.
@@ -122,18 +122,17 @@ def storm_events(obs: DataFrame) -> DataFrame:
     before it (a blocked prefix maximum), and the spells are summed by a partial aggregate - so a
     station, or a long spell, never has to sit in one task.
     """
-    from stormgauge.operators.dedupe import _segment_starts
     positioned = series.with_positions(obs.select(STATION, "id", "captured_at", "precip"))
-    expanded, w = series.blocked(positioned, 1)
+    expanded, w = series.blocked(positioned, 1, block_rows=block_rows)
     wet = F.coalesce(F.col("precip") > 0, F.lit(False))
     prev_wet = F.coalesce(F.lag(wet).over(w), F.lit(False))
     marked = series.own_rows(expanded.withColumn("_wet", wet).withColumn("_start", wet & ~prev_wet))
-    spells = _segment_starts(marked.filter(F.col("_wet")))
-    return spells.groupBy(STATION, "_seg").agg(
+    spells = series.run_starts(marked.filter(F.col("_wet")), block_rows)
+    return spells.groupBy(STATION, "_run").agg(
         F.min("captured_at").alias("started_at"), F.max("captured_at").alias("ended_at"),
         F.count(F.lit(1)).alias("readings"),
         F.sum("precip").cast("decimal(15,2)").alias("total_precip"),
-        F.max("precip").alias("peak_precip")).drop("_seg")
+        F.max("precip").alias("peak_precip")).drop("_run")
 
 
 def daily_station_record(obs: DataFrame) -> DataFrame:
