@@ -79,6 +79,18 @@ def test_blocked_windows_do_not_depend_on_block_size(spark, sf0001, block_rows):
     assert t_got == t_ref
 
 
+@pytest.mark.parametrize("block_rows", [2, 3, 1 << 16])
+def test_rain_spells_may_span_blocks(spark, block_rows):
+    from stormgauge.operators import reports
+    rain = [1, 2, 3, 4, 5, 6, 7, 0, 8, None, 9, 10]
+    rows = [(i + 1, 1, 60 * i, p, 50, 20) for i, p in enumerate(rain)] + [(99, 2, 0, 4, 50, 20)]
+    found = {(r["station_id"], r["started_at"]): (r["ended_at"], r["readings"], r["total_precip"], r["peak_precip"])
+             for r in reports.storm_events(obs_rows(spark, rows), block_rows).collect()}
+    hour = lambda h: T0 + dt.timedelta(hours=h)
+    assert found == {(1, hour(0)): (hour(6), 7, D(28), D(7)), (1, hour(8)): (hour(8), 1, D(8), D(8)),
+                     (1, hour(10)): (hour(11), 2, D(19), D(10)), (2, hour(0)): (hour(0), 1, D(4), D(4))}
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
     from stormgauge.sources.tables import read_table
     obs = read_table(spark, sf0001, "observations")
