@@ -54,7 +54,9 @@ def _near_tiles(tiles: DataFrame, reach_km: float, slack_km: float) -> DataFrame
     later = F.explode(F.array("hour", F.col("hour") + F.make_dt_interval(hours=F.lit(1))))
     seeking = seeking.select("a", "_a", *axes, later.alias("hour"))
     order = lambda side: F.struct(f"{side}.observed_at", f"{side}.id")
-    pairs = seeking.join(cubes.withColumnsRenamed({"first": "b", "members": "_b"}), [*axes, "hour"]).filter(
+    # Seeking rows are 54 times the tiles, which their stored size doesn't show: without the hint they can all
+    # be collected for a broadcast.
+    pairs = seeking.join(cubes.withColumnsRenamed({"first": "b", "members": "_b"}).hint("merge"), [*axes, "hour"]).filter(
         (order("a") < order("b")) & (F.col("b.observed_at") <= F.col("a.observed_at") + F.make_dt_interval(hours=F.lit(1))))
     pairs = pairs.withColumn("_km", _apart("a", "b")).withColumn("sure", F.col("_km") <= reach_km)
     lone = (F.col("_a") == 1) & (F.col("_b") == 1)
@@ -77,7 +79,7 @@ def storm_members(hours: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
     keys = ["x", "y", "z", "observed_at"]
     first = F.min(F.struct("id", "observed_at", "latitude", "longitude")).alias("first")
     tiles = stored_step(placed.groupBy(*keys).agg(first, F.count("*").alias("members")), "storm_tiles")
-    members = stored_step(placed.join(tiles.select(*keys, F.col("first.id").alias("tile")), keys).drop("x", "y", "z"), "storm_members")
+    members = stored_step(placed.join(tiles.select(*keys, F.col("first.id").alias("tile")).hint("merge"), keys).drop("x", "y", "z"), "storm_members")
 
     near = stored_step(_near_tiles(tiles, reach_km, slack), "storm_links")
     joined = components(near.filter("sure").select("a", "b"))
@@ -85,14 +87,14 @@ def storm_members(hours: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
         "tile", F.coalesce("component", "tile").alias("group"))
     group = stored_step(group, "storm_groups")
 
-    of = lambda end: group.select(F.col("tile").alias(end), F.col("group").alias(f"group_{end}"))
+    of = lambda end: group.select(F.col("tile").alias(end), F.col("group").alias(f"group_{end}")).hint("merge")
     open_pairs = near.filter("not sure").join(of("a"), "a").join(of("b"), "b").filter("group_a != group_b")
-    place = lambda end: members.select(F.col("tile").alias(end), F.struct("latitude", "longitude").alias(f"at_{end}"))
+    place = lambda end: members.select(F.col("tile").alias(end), F.struct("latitude", "longitude").alias(f"at_{end}")).hint("merge")
     met = open_pairs.join(place("a"), "a").join(place("b"), "b").filter(_apart("at_a", "at_b") <= reach_km)
     merged = components(met.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
     storm = group.join(merged, F.col("group") == F.col("node"), "left").select(
         "tile", F.coalesce("component", "group").alias("storm_id"))
-    return members.join(storm, "tile").select(*hours.columns, "storm_id")
+    return members.join(storm.hint("merge"), "tile").select(*hours.columns, "storm_id")
 
 
 def regional_storms(stations: DataFrame, obs: DataFrame) -> DataFrame:

@@ -38,3 +38,12 @@ def test_storms_equal_a_walk_over_all_links(spark, stations, spread, hours):
     table = spark.createDataFrame([(i, *x) for i, x in rows.items()],
                                   "id long, station_id long, observed_at timestamp_ntz, latitude double, longitude double")
     assert {x.id: x.storm_id for x in storms.storm_members(table).collect()} == walk(rows)
+
+
+def test_tiles_meet_without_a_broadcast(spark, tmp_path, capsys):
+    place = "named_struct('id', id, 'observed_at', timestamp_ntz'2025-01-01 00:00:00', 'latitude', id / 10D, 'longitude', 0D)"
+    spark.range(100).selectExpr(f"{place} AS first", "1L AS members").write.parquet(str(tmp_path / "tiles"))
+    pairs = storms._near_tiles(spark.read.parquet(str(tmp_path / "tiles")), 50.0, 40.0)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert pairs.count() == 99 + 98 + 97 + 96  # stations 0.1 degrees apart: four are within 50 km
