@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stormgauge import schemas
-from stormgauge.sources.tables import check_stream_source
+from stormgauge.sources.tables import read_stream
 
 # Times are microseconds and rain hundredths. ``until`` is NULL for the silence that goes on; ``readings`` counts
 # the station's readings up to it.
@@ -56,13 +56,9 @@ def start_watch(spark: SparkSession, obs_path: str, out_dir: str, until: datetim
                 files_per_trigger: int | None = None, trigger_once: bool = False) -> StreamingQuery:
     """Start watching the observation files at ``obs_path``; readings captured after ``until`` play no part.
     Started again on the same ``out_dir``, the query goes on where it stopped."""
-    check_stream_source(spark, obs_path, schemas.OBSERVATIONS)
     # The state function travels with the query, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules["stormgauge"])
-    reader = spark.readStream.schema(schemas.OBSERVATIONS)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    obs = reader.parquet(obs_path)
+    obs = read_stream(spark, obs_path, schemas.OBSERVATIONS, files_per_trigger)
     if until is not None:
         obs = obs.filter(F.col("captured_at") <= F.lit(until).cast("timestamp_ntz"))
     rows = obs.select("id", "station_id", F.unix_micros(F.col("captured_at").cast("timestamp")).alias("at"),

@@ -46,3 +46,13 @@ def test_outages_are_open_while_they_last_and_survive_a_restart(spark, tmp_path)
         found = outages.outages(spark, out, T0 + as_of * HOUR).collect()
         assert len(found) == len(set(found)) and {tuple(x) for x in found} == walk(rows[:end], as_of)
         got.append(end)
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path, sf0001):
+    from stormgauge.plans import streams
+    from stormgauge.sources.tables import read_table
+    read_table(spark, sf0001, "observations").repartition(5).write.parquet(str(tmp_path / "observations"))
+    found = streams.stream_station_outages(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(
+        map(tuple, streams.stream_station_outages(spark, sf0001, out_dir=str(tmp_path / "one")).collect()), key=repr)
+    assert [f.name for f in (tmp_path / "out" / "checkpoint" / "commits").iterdir() if not f.name.startswith(".")] == ["0"]
