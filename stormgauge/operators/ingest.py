@@ -192,14 +192,21 @@ def evaluate_page_rows(parsed_pages: DataFrame, offset_hours: int = UTC_OFFSET_H
 
 
 def _evaluate(j: DataFrame, offset_hours: int) -> DataFrame:
-    h = hour_label(F.col("_c0"))
+    return _checked(j).select(
+        "run_id", "row_no", "station_id", "captured_at",
+        observation_time(F.col("captured_at"), F.col("_hour"), offset_hours).alias("observed_at"),
+        *[F.col(f"_v_{m}").alias(m) for m in MEASURES], "reason")
+
+
+def _checked(lead: DataFrame) -> DataFrame:
+    """Rows with lead cells get their hour (``_hour``), their measures (``_v_<name>``) and ``reason``.  Values
+    are parsed once, although both the checks and the results need them."""
     vals = measure_values([F.col(f"_c{i}") for i in range(1, 5)])
-    return j.select("run_id", "row_no", "station_id", "captured_at",
-                    F.when(h.isNotNull(), observation_time(F.col("captured_at"), h, offset_hours)).alias("observed_at"),
-                    *[vals[m].alias(m) for m in MEASURES], _reason(vals).alias("reason"))
+    parsed = computed_once(lead, {"_hour": hour_label(F.col("_c0")), **{f"_v_{m}": vals[m] for m in MEASURES}})
+    return parsed.withColumn("reason", _reason())
 
 
-def _reason(vals: dict[str, Column]) -> Column:
+def _reason() -> Column:
     shape = F.col("cells").isNotNull() & (F.size("cells") >= 5)
     empty = F.lit(False)
     for i in range(5):
@@ -207,16 +214,14 @@ def _reason(vals: dict[str, Column]) -> Column:
     return (F.when(F.col("cells").isNull(), "null_cells")
             .when(~shape, "short_row")
             .when(empty, "empty_cell")
-            .when(hour_label(F.col("_c0")).isNull(), "bad_hour")
+            .when(F.col("_hour").isNull(), "bad_hour")
             .when(F.col("_has_fc").isNull(), "no_forecast")
-            .when(~_all_parsed(vals), "bad_number"))
+            .when(~_all_parsed({m: F.col(f"_v_{m}") for m in MEASURES}), "bad_number"))
 
 
 def reject_reasons(rows: DataFrame) -> DataFrame:
     """First failing check of rows carrying ``cells``, the five forecast texts and ``_has_fc``."""
-    lead = with_lead_cells(rows)
-    vals = measure_values([F.col(f"_c{i}") for i in range(1, 5)])
-    return (lead.select("run_id", "row_no", "station_id", _reason(vals).alias("reason"))
+    return (_checked(with_lead_cells(rows)).select("run_id", "row_no", "station_id", "reason")
             .filter(F.col("reason").isNotNull()))
 
 

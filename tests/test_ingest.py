@@ -150,3 +150,13 @@ def test_collection_run_quality(spark, case):
     got = pi.collection_run_quality(spark, case["base"])
     expected = [(*key, own["at"], *[own.get(c, 0) for c in got.columns[3:]]) for key, own in runs.items()]
     assert _sorted(got.collect()) == _sorted(expected)
+
+
+def test_each_measure_is_parsed_once(spark, sf0001):
+    """Checks and results share the parsed values: one match for each of the nine measure texts."""
+    from stormgauge.operators import ingest
+    from stormgauge.sources.tables import read_tables
+    raw, forecasts = read_tables(spark, sf0001, "raw_readings", "forecasts")
+    for rows in (ingest.evaluate_rows(raw, forecasts), ingest.rejected_readings(raw, forecasts)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract(") == 9
