@@ -150,3 +150,22 @@ def test_the_model_grades_a_stream_alike_in_any_batches(spark, trained, tmp_path
     scored = ml.score(model, ml.training_table(obs, dt.datetime(2026, 1, 1))).select("id", F.col("predicted_level").alias("own"))
     same = found.join(scored, found.observation_id == scored.id).select(F.avg((F.col("own") == F.col("level")).cast("double"))).first()[0]
     assert same > 0.99
+
+
+def test_a_forest_in_groups_votes_as_one(spark, base, monkeypatch):
+    from stormgauge.sources.tables import read_table
+    rows = ml.training_table(read_table(spark, base, "observations"), pm.DEFAULT_AS_OF, 30).persist()
+    monkeypatch.setattr(ml, "GROWN_AT_ONCE", 3 * rows.count())
+    train = ml.with_balanced_weights(rows, ml.class_balance(rows))
+    model = ml.fit_forest(train, ml.fit_scaler(rows), ml.ForestParams(num_trees=8, max_depth=5))
+    groups = ml.forests_of(model)
+    assert [g.getNumTrees for g in groups] == [2] * 4
+    assert len({g.toDebugString.split("\n", 1)[1] for g in groups}) == 4
+    votes = model.transform(rows).select("id", *[f"votes_{i}" for i in range(4)]).limit(200).collect()
+    found = {r["id"]: r for r in ml.score(model, rows).collect()}
+    for r in votes:
+        mean = [sum(v[i] for v in r[1:]) / 8 for i in range(5)]
+        own = found[r["id"]]
+        assert [own["probabilities"][level] for level in ml.LEVELS] == pytest.approx(mean)
+        assert own["confidence"] == pytest.approx(max(mean)) == own["probabilities"][own["predicted_level"]]
+    assert sum(r["importance"] for r in ml.feature_importance(model, spark).collect()) == pytest.approx(1.0)
