@@ -263,3 +263,19 @@ def test_training_label_equals_threshold_level(spark, sf001):
     acc = series.accumulate_rainfall(read_table(spark, sf001, "observations"))
     both = features.training_labels(features.classify_by_threshold(acc))
     assert both.filter(F.col("label") != F.col("level")).count() == 0
+
+
+def test_positions_shuffle_each_reading_once(spark):
+    """Joining the offsets of earlier buckets keeps the readings where their numbering put them."""
+    rows = spark.range(10).select("id", F.floor(F.col("id") / 100).alias("station_id"), F.when(
+        F.col("id") > 3, F.timestamp_seconds(F.col("id") * 1800)).cast("timestamp_ntz").alias("captured_at"))
+    numbered = series.with_positions(rows)
+    assert [r["_pos"] for r in numbered.orderBy("id").collect()] == list(range(1, 11))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = series.with_positions(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One shuffle of the readings, two of their counts, and one that brings the offsets to the readings.
+    assert plan.count("Exchange hashpartitioning") == 4
