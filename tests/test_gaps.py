@@ -47,6 +47,20 @@ def test_estimates_equal_a_search_over_all_stations(spark):
         assert value is None and x.precip is x.nearest_km is None or abs(x.precip - value) < 1e-6 and abs(x.nearest_km - km) < 1e-6
 
 
+def test_a_gap_asks_few_stations_of_a_dense_network(spark, monkeypatch):
+    asked, estimates = [], gaps._estimates
+    monkeypatch.setattr(gaps, "_estimates", lambda pairs: asked.append(pairs.count()) or estimates(pairs))
+    r = random.Random(6)
+    places = {i: (-23 + r.uniform(0, 0.05), -43 + r.uniform(0, 0.05)) if i % 2 else (-23.0, -43.0) for i in range(300)}
+    rain = {(s, h): r.randrange(0, 300) / 10 for s in places for h in range(3) if h != 1 or s % 10}
+    rows = [(i, s, T0 + dt.timedelta(hours=h), T0 + dt.timedelta(hours=h + 4), decimal.Decimal(str(v))) for i, ((s, h), v) in enumerate(rain.items())]
+    stations = spark.createDataFrame([(s, *p) for s, p in places.items()], "station_id long, latitude double, longitude double")
+    got = gaps.fill_rain_gaps(stations, spark.createDataFrame(rows, OBS)).filter("source != 'measured'").collect()
+    assert sorted(x.station_id for x in got) == list(range(0, 300, 10))
+    assert all(abs(x.precip - expected(places, rain, x.station_id, 1)[0]) < 1e-6 for x in got)
+    assert sum(asked) <= len(got) * gaps.ASKED_FIRST
+
+
 def test_no_observations(spark):
     stations = spark.createDataFrame([(1, 0.0, 0.0)], "station_id long, latitude double, longitude double")
     assert gaps.fill_rain_gaps(stations, spark.createDataFrame([], OBS)).count() == 0
