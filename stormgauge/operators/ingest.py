@@ -30,9 +30,12 @@ UTC_OFFSET_HOURS = -3
 HOUR_LABEL = r"^[+-]?[0-9]+$"
 
 
-def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+def computed_once(df: DataFrame, columns: dict[str, Column], filtered: bool = True) -> DataFrame:
     """``df`` with added ``columns`` that later filters and projections share.  The optimizer would write
-    an expression into each step that uses it, but it leaves a generator's output alone."""
+    an expression into each filter that uses it, but it leaves a generator's output alone.  Generators
+    aren't compiled, so rows that no later step filters get plain columns."""
+    if not filtered:
+        return df.withColumns(columns)
     row = F.struct(*[c.alias(name) for name, c in columns.items()])
     return df.select("*", F.inline(F.array(row)))
 
@@ -41,10 +44,9 @@ def folded_cells(cells: Column) -> Column:
     return F.transform(cells, fold_cell)
 
 
-def with_lead_cells(df: DataFrame) -> DataFrame:
-    """``df`` with the first five cells folded one by one (``_c0`` to ``_c4``).  Plain expressions (no
-    lambda), so they are compiled into the stage."""
-    return computed_once(df, {f"_c{i}": fold_cell(F.get(F.col("cells"), i)) for i in range(5)})
+def with_lead_cells(df: DataFrame, filtered: bool = True) -> DataFrame:
+    """``df`` with the first five cells folded one by one (``_c0`` to ``_c4``); see :func:`computed_once`."""
+    return computed_once(df, {f"_c{i}": fold_cell(F.get(F.col("cells"), i)) for i in range(5)}, filtered)
 
 
 def _shape_ok() -> Column:
@@ -177,9 +179,10 @@ def rejected_readings(raw: DataFrame, forecasts: DataFrame) -> DataFrame:
 def evaluate_rows(raw: DataFrame, forecasts: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
     """Every raw row with its first failing check (``reason``, NULL when usable), its
     ``observed_at`` and its nine parsed measures: the rejects and the usable rows of one batch come
-    from a single evaluation, so a job can persist it and split it without folding twice."""
+    from a single evaluation.  A job stores it first and then splits it; to filter it unstored would fold
+    the cells again."""
     f = parsed_forecasts(forecasts).withColumn("_has_fc", F.lit(True))
-    return _evaluate(with_lead_cells(raw.join(f, ["station_id", "run_id"], "left")), offset_hours)
+    return _evaluate(raw.join(f, ["station_id", "run_id"], "left"), offset_hours)
 
 
 def evaluate_page_rows(parsed_pages: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
@@ -188,21 +191,22 @@ def evaluate_page_rows(parsed_pages: DataFrame, offset_hours: int = UTC_OFFSET_H
     rows = page_readings(parsed_pages)
     rows = rows.select("*", *[parse_measure(F.col(n)).alias(f"_fc_{n}") for n in FORECAST_FIELDS],
                        F.lit(True).alias("_has_fc"))
-    return _evaluate(with_lead_cells(rows), offset_hours)
+    return _evaluate(rows, offset_hours)
 
 
-def _evaluate(j: DataFrame, offset_hours: int) -> DataFrame:
-    return _checked(j).select(
+def _evaluate(rows: DataFrame, offset_hours: int) -> DataFrame:
+    return _checked(rows, filtered=False).select(
         "run_id", "row_no", "station_id", "captured_at",
         observation_time(F.col("captured_at"), F.col("_hour"), offset_hours).alias("observed_at"),
         *[F.col(f"_v_{m}").alias(m) for m in MEASURES], "reason")
 
 
-def _checked(lead: DataFrame) -> DataFrame:
-    """Rows with lead cells get their hour (``_hour``), their measures (``_v_<name>``) and ``reason``.  Values
+def _checked(rows: DataFrame, filtered: bool = True) -> DataFrame:
+    """Rows get their lead cells, hour (``_hour``), measures (``_v_<name>``) and ``reason``.  Values
     are parsed once, although both the checks and the results need them."""
     vals = measure_values([F.col(f"_c{i}") for i in range(1, 5)])
-    parsed = computed_once(lead, {"_hour": hour_label(F.col("_c0")), **{f"_v_{m}": vals[m] for m in MEASURES}})
+    parsed = computed_once(with_lead_cells(rows, filtered), {
+        "_hour": hour_label(F.col("_c0")), **{f"_v_{m}": vals[m] for m in MEASURES}}, filtered)
     return parsed.withColumn("reason", _reason())
 
 
@@ -221,7 +225,7 @@ def _reason() -> Column:
 
 def reject_reasons(rows: DataFrame) -> DataFrame:
     """First failing check of rows carrying ``cells``, the five forecast texts and ``_has_fc``."""
-    return (_checked(with_lead_cells(rows)).select("run_id", "row_no", "station_id", "reason")
+    return (_checked(rows).select("run_id", "row_no", "station_id", "reason")
             .filter(F.col("reason").isNotNull()))
 
 

@@ -160,3 +160,11 @@ def test_each_measure_is_parsed_once(spark, sf0001):
     for rows in (ingest.evaluate_rows(raw, forecasts), ingest.rejected_readings(raw, forecasts)):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("regexp_extract(") == 9
+
+
+def test_stored_evaluations_are_compiled(spark, sf0001):
+    """A generator would interpret the folding and parsing of every row."""
+    from stormgauge.operators import ingest
+    from stormgauge.sources.tables import read_tables
+    rows = ingest.evaluate_rows(*read_tables(spark, sf0001, "raw_readings", "forecasts"))
+    assert "Generate" not in rows._jdf.queryExecution().optimizedPlan().toString()
